@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from centwise.functions.text import normalize_text, split_words
 from centwise.operators.relational import first_rows_ranked
 
-RANKING = [F.col("count").desc(), F.col("word").asc()]
+
+def ranking() -> list:
+    """Count descending, then word ascending."""
+    return [F.col("count").desc(), F.col("word").asc()]
 
 
 def words(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -29,7 +32,7 @@ def word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
 def word_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """(word, count) ranked by count descending, then word ascending."""
-    return word_counts(lines, text_col).orderBy(*RANKING)
+    return word_counts(lines, text_col).orderBy(*ranking())
 
 
 def normalized_lines(lines: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:
@@ -48,7 +51,7 @@ def line_words(lines: DataFrame, id_col: str = "line_id", text_col: str = "value
 
 def top_words(lines: DataFrame, n: int = 20, text_col: str = "value") -> DataFrame:
     """The first ``n`` rows of the word ranking, numbered from 1 as ``rank``."""
-    ranked = first_rows_ranked(word_counts(lines, text_col), n, RANKING)
+    ranked = first_rows_ranked(word_counts(lines, text_col), n, ranking())
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")
 
 

@@ -10,8 +10,10 @@ from centwise.session import fresh_path
 from centwise.sources import files
 from centwise.sources.tables import LANGUAGES_SCHEMA, SCHEMAS, read_table
 
-# Users descending; equal counts by language in UTF-8 byte order, so the order is total.
-LANGUAGE_ORDER: list[Column] = [F.col("num_users").desc(), F.col("language").asc()]
+
+def language_order() -> list[Column]:
+    """Users descending; equal counts by language in UTF-8 byte order, so the order is total."""
+    return [F.col("num_users").desc(), F.col("language").asc()]
 
 
 def sql_over_views(spark: SparkSession, query: str, views: dict[str, DataFrame]) -> DataFrame:
@@ -36,35 +38,35 @@ def _sorted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort, store as one Parquet file, read back with the stored schema."""
     path = fresh_path(spark, "languages-parquet")
-    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, LANGUAGE_ORDER, "parquet")
+    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, language_order(), "parquet")
     return spark.read.parquet(path)
 
 
 def languages_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort, store as one CSV file with a header, read back as text."""
     path = fresh_path(spark, "languages-csv")
-    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, LANGUAGE_ORDER, "csv")
+    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, language_order(), "csv")
     return files.read_csv_text(spark, path, ["language", "num_users"])
 
 
 def languages_csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store as one CSV file, read back against the declared schema so the types survive."""
     path = fresh_path(spark, "languages-csv-typed")
-    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, LANGUAGE_ORDER, "csv")
+    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, language_order(), "csv")
     return files.read_csv_typed(spark, path, LANGUAGES_SCHEMA)
 
 
 def languages_delta_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort, create a Delta table, read back its latest snapshot (needs the Delta connector)."""
     path = fresh_path(spark, "languages-delta")
-    files.write_delta(_sorted_languages(spark, tables_dir).orderBy(*LANGUAGE_ORDER), path)
+    files.write_delta(_sorted_languages(spark, tables_dir).orderBy(*language_order()), path)
     return files.read_delta(spark, path)
 
 
 def export_sorted_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the languages sorted into exactly one file; read back each row's 1-based position in it."""
     path = fresh_path(spark, "languages-export")
-    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, LANGUAGE_ORDER, "parquet")
+    files.export_sorted_single_file(_sorted_languages(spark, tables_dir), path, language_order(), "parquet")
     stored = spark.read.parquet(path).select(
         "language", "num_users", "_metadata.row_index", "_metadata.file_path"
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from centwise.operators.words import RANKING, word_counts, words
+from centwise.operators.words import ranking, word_counts, words
 from centwise.sources.tables import TEXT_LINES_SCHEMA
 
 # Lines may arrive up to an hour out of order; one extra minute keeps a line that is
@@ -118,7 +118,7 @@ def start_running_word_count(
     """
     counts = word_counts(lines, text_col)
     if ranked:
-        counts = counts.orderBy(*RANKING)
+        counts = counts.orderBy(*ranking())
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -132,7 +132,7 @@ def start_running_word_count(
 
 def running_word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest emitted ranking: (word, count) by count descending, then word."""
-    return latest_snapshot(spark, out_dir).select("word", "count").orderBy(*RANKING)
+    return latest_snapshot(spark, out_dir).select("word", "count").orderBy(*ranking())
 
 
 def start_hourly_word_count(
