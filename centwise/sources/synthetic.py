@@ -38,12 +38,20 @@ def _uniform(seed: int, row: Column, field: str, low: int, high: int) -> Column:
 
 
 def generate_events(
-    spark: SparkSession, n: int, n_groups: int, seed: int = 0, day: str = DEFAULT_DAY
+    spark: SparkSession,
+    n: int,
+    n_groups: int,
+    seed: int = 0,
+    day: str = DEFAULT_DAY,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``n`` stand-in events over groups 1..``n_groups`` on one UTC day."""
+    """``n`` stand-in events over groups 1..``n_groups`` on one UTC day.
+
+    ``partitions`` sets how many tasks generate the rows; the rows do not depend on it.
+    """
     if n_groups < 1 and n > 0:
         raise ValueError("events need at least one group")
-    rows = spark.range(n).select(
+    rows = spark.range(0, n, 1, partitions).select(
         F.col("id").alias("_row"),
         _uniform(seed, F.col("id"), "second", 0, SECONDS_PER_DAY - 1).alias("_second"),
         _uniform(seed, F.col("id"), "group", 1, max(n_groups, 1)).alias("group_no"),
@@ -71,9 +79,11 @@ def generate_events(
     )
 
 
-def generate_groups(spark: SparkSession, n_groups: int, seed: int = 0) -> DataFrame:
-    """Group totals for groups 1..``n_groups``."""
-    groups = spark.range(1, n_groups + 1)
+def generate_groups(
+    spark: SparkSession, n_groups: int, seed: int = 0, partitions: int | None = None
+) -> DataFrame:
+    """Group totals for groups 1..``n_groups``; the rows do not depend on ``partitions``."""
+    groups = spark.range(1, n_groups + 1, 1, partitions)
     cents = _uniform(seed, F.col("id"), "total", 500, 10_000)
     return groups.select(
         F.col("id").alias("group_no"), (cents.cast("decimal(16,0)") * F.lit(Decimal("0.01"))).cast(MONEY).alias("total_value")

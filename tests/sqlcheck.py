@@ -66,3 +66,14 @@ def assert_matches_sql(df, tables_dir: str, query: str) -> None:
             f"{query}: {sum(got.values())} rows vs {sum(want.values())}; "
             f"only in result: {only_got}; only in SQL: {only_want}"
         )
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
