@@ -41,10 +41,20 @@ def cents_to_money(cents: Column, scale: int = 2, precision: int = 16) -> Column
     unit = F.lit(Decimal(1).scaleb(-scale))
     return F.when(
         F.abs(cents) <= F.lit(10 ** precision - 1),
-        (cents.cast(INTEGER) * unit).cast(f"decimal({precision},{scale})"),
+        (cents.cast("decimal(18,0)") * unit).cast(f"decimal({precision},{scale})"),
     )
 
 
+def _rounded_magnitude(an: Column, ad: Column, rounding: str) -> Column:
+    """round(an / ad) for non-negative whole numbers an and positive ad, as a whole number."""
+    if rounding == HALF_UP:
+        return _div(an * 2 + ad, ad * 2)
+    q = _div(an, ad)
+    rem = an % ad
+    bump = (rem * 2 > ad) | ((rem * 2 == ad) & (q % 2 == 1))
+    return q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+
+
 def rounded_quotient(numer: Column, denom: Column, rounding: str = HALF_UP) -> Column:
     """round(numer / denom) to a whole number, exactly, as a bigint.
 
@@ -58,13 +68,7 @@ def rounded_quotient(numer: Column, denom: Column, rounding: str = HALF_UP) -> C
     an = F.abs(numer)
     ad = F.abs(denom)
     negative = (numer < 0) != (denom < 0)
-    if rounding == HALF_UP:
-        magnitude = _div(an * 2 + ad, ad * 2)
-    else:
-        q = _div(an, ad)
-        rem = an % ad
-        bump = (rem * 2 > ad) | ((rem * 2 == ad) & (q % 2 == 1))
-        magnitude = q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+    magnitude = _rounded_magnitude(an, ad, rounding)
     fits = an.cast("double") < ad.cast("double") * F.lit(_QUOTIENT_GUARD)
     signed = F.when(negative, -magnitude).otherwise(magnitude)
     return F.when(
@@ -73,6 +77,42 @@ def rounded_quotient(numer: Column, denom: Column, rounding: str = HALF_UP) -> C
     ).cast("bigint")
 
 
+# Below this product of magnitudes (checked in floating point, far from 2^61), a
+# share's numerator, doubled and added to the denominator, stays inside a bigint.
+_LONG_PRODUCT_GUARD = 2.0e18
+_LONG_DENOMINATOR_GUARD = 2**61
+
+
+def share_of_total(total: Column, weight: Column, weight_sum: Column, rounding: str = HALF_UP) -> Column:
+    """round(total * weight / weight_sum) exactly, as a bigint; null when beyond decimal(16,2) cents.
+
+    All three are whole numbers: ``total`` and ``weight_sum`` as decimal(38,0),
+    ``weight`` as a bigint. Rows whose numbers are small enough are computed in
+    64-bit integers, which stay inside generated code and avoid arbitrary-precision
+    arithmetic; the rest take the exact decimal path. Both give the same result.
+    """
+    if rounding not in ROUNDING_MODES:
+        raise ValueError(f"rounding must be one of {ROUNDING_MODES}, got {rounding!r}")
+    t_long = total.try_cast("bigint")
+    d_long = weight_sum.try_cast("bigint")
+    small = (
+        t_long.isNotNull()
+        & d_long.isNotNull()
+        & (F.abs(d_long) < F.lit(_LONG_DENOMINATOR_GUARD))
+        & (F.abs(t_long).cast("double") * F.abs(weight).cast("double") < F.lit(_LONG_PRODUCT_GUARD))
+    )
+    n = t_long * weight
+    an = F.abs(n)
+    ad = F.abs(d_long)
+    magnitude = _rounded_magnitude(an, ad, rounding)
+    negative = (n < 0) != (d_long < 0)
+    fast = F.when(
+        d_long != 0, F.when(magnitude <= F.lit(MAX_CENTS), F.when(negative, -magnitude).otherwise(magnitude))
+    )
+    exact = rounded_quotient(total * weight.cast(INTEGER), weight_sum, rounding)
+    return F.when(small, fast).otherwise(exact).cast("bigint")
+
+
 def round_half_even_to(value: Column, unit: Column) -> Column:
     """Round a whole number (bigint) to a multiple of ``unit`` (a positive bigint), ties to even."""
     q = _div(F.abs(value), unit)

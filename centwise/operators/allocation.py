@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from centwise.functions.numeric import (
     HALF_UP,
     cents_to_money,
-    rounded_quotient,
     scaled_integer,
+    share_of_total,
 )
 from centwise.functions.timefmt import utc_date
 from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -120,7 +120,8 @@ def rough_share_frame(
         scaled_integer(F.col("total_weight"), 4).alias("_d"),
     )
     joined = ev.join(bounded_broadcast(per_group, bound, broadcast_rows), "group_no")
-    share = rounded_quotient(F.col("_t") * scaled_integer(F.col("weight"), 4), F.col("_d"), rounding)
+    weight_units = (F.col("weight") * F.lit(10_000)).cast("bigint")
+    share = share_of_total(F.col("_t"), weight_units, F.col("_d"), rounding)
     return joined.select(*EVENT_COLUMNS, "total_value", "total_weight", "_t", share.alias("_r"))
 
 
