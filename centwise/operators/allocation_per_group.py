@@ -18,6 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -70,6 +71,52 @@ def _optional_int(text: str | None) -> int | None:
     return None if text is None else int(text)
 
 
+# Products of magnitudes below this bound stay exact in 64-bit integers, with room
+# to double them and add the denominator.
+_INT64_PRODUCT_BOUND = 2**61
+
+
+def _batch_shares(total: int, denom: int, weights: pa.Array, half_even: bool) -> list[int | None]:
+    """Rounded shares of one batch, vectorised in int64 when the magnitudes allow."""
+    valid = ~np.asarray(weights.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    w = weights.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    biggest = int(np.abs(w).max()) if len(w) else 0
+    if abs(total) * biggest < _INT64_PRODUCT_BOUND and abs(denom) < _INT64_PRODUCT_BOUND:
+        n = w * np.int64(total)
+        an = np.abs(n)
+        ad = np.int64(abs(denom))
+        if half_even:
+            q, rem = np.divmod(an, ad)
+            q = q + ((2 * rem > ad) | ((2 * rem == ad) & (q % 2 == 1)))
+        else:
+            q = (2 * an + ad) // (2 * ad)
+        negative = (n < 0) != (denom < 0)
+        shares = np.where(negative, -q, q)
+        fits = q <= MAX_CENTS
+        keep = valid & fits
+        return [int(v) if k else None for v, k in zip(shares.tolist(), keep.tolist())]
+    return [share_cents(total * int(x), denom, half_even) if ok else None for x, ok in zip(w.tolist(), valid.tolist())]
+
+
+def _best_candidate(shares: list[int | None], batch: pa.RecordBatch) -> tuple[int | None, tuple | None]:
+    """Index and rank key of the batch's residual candidate (largest |share|, then time, id, weight)."""
+    magnitudes = [abs(s) for s in shares if s is not None]
+    if not magnitudes:
+        return None, None
+    top = max(magnitudes)
+    tied = [i for i, s in enumerate(shares) if s is not None and abs(s) == top]
+    times = batch.column("event_time").cast(pa.int64())
+    ids = batch.column("id")
+    weights = batch.column("_w")
+    best = None
+    best_key = None
+    for i in tied:
+        key = _rank_key(shares[i], times[i].as_py(), ids[i].as_py(), weights[i].as_py())
+        if best_key is None or key < best_key:
+            best, best_key = i, key
+    return best, best_key
+
+
 def allocate_group_stream(batches: Iterator[pa.RecordBatch], half_even: bool) -> Iterator[pa.RecordBatch]:
     """Allocate one group, streamed batch by batch; yields the group's rows with ``value_cents``."""
     held: tuple[tuple, pa.RecordBatch, int] | None = None
@@ -85,23 +132,15 @@ def allocate_group_stream(batches: Iterator[pa.RecordBatch], half_even: bool) ->
             total = _optional_int(batch.column("_t")[0].as_py())
             denom = _optional_int(batch.column("_d")[0].as_py())
             first = False
-        weights = batch.column("_w").to_pylist()
         if total is None or not denom:
             shares = [None] * batch.num_rows
         else:
-            shares = [None if w is None else share_cents(total * w, denom, half_even) for w in weights]
-        times = batch.column("event_time").cast(pa.int64()).to_pylist()
-        ids = batch.column("id").to_pylist()
-        best = None
-        best_key = None
-        for i, s in enumerate(shares):
-            if s is None:
-                continue
-            share_sum += s
+            shares = _batch_shares(total, denom, batch.column("_w"), half_even)
+        present = [s for s in shares if s is not None]
+        if present:
+            share_sum += sum(present)
             any_share = True
-            key = _rank_key(s, times[i], ids[i], weights[i])
-            if best_key is None or key < best_key:
-                best, best_key = i, key
+        best, best_key = _best_candidate(shares, batch)
         keep = list(range(batch.num_rows))
         if best is not None and (held is None or best_key < held[0]):
             previous = held
