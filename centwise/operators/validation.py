@@ -23,18 +23,25 @@ def group_key_conflicts(groups: DataFrame) -> DataFrame:
 def duplicate_event_rows(events: DataFrame, key: str = "id") -> DataFrame:
     """Ids delivered more than once: number of copies and whether the copies are identical.
 
-    Identical copies have equal smallest and largest whole rows, compared with
-    null equal to null, so one map-side-combined aggregate answers both questions.
+    Copies are identical when, column by column, they are all null or none is null
+    and the smallest and largest values agree. Each test is a plain min, max or count,
+    so the aggregate combines map-side in a hash table even for wide rows.
     """
-    whole_row = F.struct(*[F.col(c) for c in events.columns])
-    stats = events.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(whole_row).alias("_lo"),
-        F.max(whole_row).alias("_hi"),
-    )
-    return stats.where(F.col("copies") > 1).select(
-        key, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
-    )
+    others = [c for c in events.columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    for i, c in enumerate(others):
+        aggs += [
+            F.count(F.col(c)).alias(f"_n{i}"),
+            F.min(F.col(c)).alias(f"_lo{i}"),
+            F.max(F.col(c)).alias(f"_hi{i}"),
+        ]
+    stats = events.groupBy(key).agg(*aggs)
+    identical = F.lit(True)
+    for i, _ in enumerate(others):
+        all_null = F.col(f"_n{i}") == 0
+        none_null_and_equal = (F.col(f"_n{i}") == F.col("copies")) & (F.col(f"_lo{i}") == F.col(f"_hi{i}"))
+        identical = identical & (all_null | none_null_and_equal)
+    return stats.where(F.col("copies") > 1).select(key, "copies", identical.alias("identical"))
 
 
 def _event_counts(events: DataFrame) -> DataFrame:
