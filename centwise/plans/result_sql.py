@@ -11,9 +11,9 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(query: str) -> str:
+def result_sql(query: str) -> str:
     return (_HERE / f"{query}.sql").read_text()
 
 
-def reference_sql_by_query() -> dict[str, str]:
+def result_sql_by_query() -> dict[str, str]:
     return {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}

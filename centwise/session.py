@@ -8,6 +8,7 @@ shared file system every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master.startswith("local"):
+            # A local session is its own cluster: a folder on this machine is shared by all its tasks.
+            return tempfile.mkdtemp(prefix="centwise-")
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
         )

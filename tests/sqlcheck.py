@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-from centwise.plans.reference_sql import reference_sql
+from centwise.plans.result_sql import result_sql
 from centwise.sources.tables import SCHEMAS
 
 
@@ -56,9 +56,9 @@ def sql_rows(con, sql: str) -> Counter:
 
 
 def assert_matches_sql(df, tables_dir: str, query: str) -> None:
-    """The DataFrame holds exactly the rows of the query's reference SQL."""
+    """The DataFrame holds exactly the rows of the SQL stating the query's result."""
     got = spark_rows(df)
-    want = sql_rows(duck(tables_dir), reference_sql(query))
+    want = sql_rows(duck(tables_dir), result_sql(query))
     if got != want:
         only_got = list((got - want).elements())[:5]
         only_want = list((want - got).elements())[:5]
