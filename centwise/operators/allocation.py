@@ -365,6 +365,44 @@ def allocation_audit(
     )
 
 
+def allocation_group_summary(
+    events: DataFrame,
+    groups: DataFrame,
+    rounding: str = HALF_UP,
+    *,
+    groups_bound: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """One row per allocated group: inputs, rough and final sums, the rounding error and who took it.
+
+    Columns: group_no, events, total_value, total_weight, rough_total,
+    rounding_error (total minus the rough sum, null when there is no share),
+    corrected_id (the event that took a non-zero error, else null), allocated_total.
+    """
+    frame = allocation_frame(
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+    )
+    per_group = frame.groupBy("group_no").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.max("total_value").alias("total_value"),
+        F.max("total_weight").cast("decimal(26,4)").alias("total_weight"),
+        F.sum("rough").cast("decimal(38,2)").alias("rough_total"),
+        F.max(F.when(F.col("corrected"), F.col("id"))).alias("corrected_id"),
+        F.sum("value").cast("decimal(38,2)").alias("allocated_total"),
+    )
+    error = (F.col("total_value") - F.col("rough_total")).cast("decimal(38,2)")
+    return per_group.select(
+        "group_no",
+        "events",
+        "total_value",
+        "total_weight",
+        "rough_total",
+        error.alias("rounding_error"),
+        "corrected_id",
+        "allocated_total",
+    )
+
+
 def residual_sign_flips(
     events: DataFrame,
     groups: DataFrame,

@@ -180,6 +180,12 @@ def unallocatable_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alloc.unallocatable_groups(events, groups, groups_bound=bound)
 
 
+def allocation_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per allocated group: total, weight sum, rough and final sums, rounding error and corrected event."""
+    events, groups, bound = _inputs(spark, tables_dir)
+    return alloc.allocation_group_summary(events, groups, groups_bound=bound)
+
+
 def residual_sign_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, groups, bound = _inputs(spark, tables_dir)
     return alloc.residual_sign_flips(events, groups, groups_bound=bound)

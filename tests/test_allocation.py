@@ -138,6 +138,7 @@ def test_group_batches_give_the_same_rows(spark, sf001):
         "allocation_audit",
         "residual_sign_flips",
         "unallocatable_groups",
+        "allocation_group_summary",
     ],
 )
 def test_allocation_reports_match_sql(spark, data_root, query):
@@ -150,6 +151,7 @@ def test_allocation_reports_match_sql(spark, data_root, query):
         "allocation_audit": lambda e, g: alloc.allocation_audit(e, g),
         "residual_sign_flips": lambda e, g: alloc.residual_sign_flips(e, g),
         "unallocatable_groups": lambda e, g: alloc.unallocatable_groups(e, g),
+        "allocation_group_summary": lambda e, g: alloc.allocation_group_summary(e, g),
     }[query]
     for tables in table_dirs(data_root):
         events = read_table(spark, tables, "weighted_events")
