@@ -75,6 +75,21 @@ def export_sorted_single_file(df: DataFrame, path: str, order: list[Column], fil
     writer.save(path)
 
 
+def format_round_trip(df: DataFrame, file_format: str, path: str, order: list[Column]) -> DataFrame:
+    """Sort, store as one file in ``file_format`` ('parquet', 'csv' or 'delta') and read it back.
+
+    Parquet and Delta keep the types; CSV comes back as text with its header.
+    """
+    spark = df.sparkSession
+    if file_format == "delta":
+        write_delta(df.orderBy(*order).coalesce(1), path)
+        return read_delta(spark, path)
+    export_sorted_single_file(df, path, order, file_format)
+    if file_format == "csv":
+        return read_csv_text(spark, path, df.columns)
+    return spark.read.format(file_format).load(path)
+
+
 DELTA_MISSING = (
     "the Delta Lake connector is not on this session's classpath; start Spark with a "
     "delta-spark package matching the Spark version to read or write Delta tables"
