@@ -13,6 +13,9 @@ that was interrupted and re-run after a restart is never seen twice or half.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,34 +63,43 @@ def stream_lines(
     return reader.load(path)
 
 
-def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/commits")
+def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """(batch_id, path) of every committed batch, one path per batch; None before the first commit."""
+    try:
+        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/commits")
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return None
+        raise
+    return commits.groupBy("batch_id").agg(F.min("path").alias("path"))
+
 
+def idempotent_batch_sink(out_dir: str):
+    """A foreachBatch function writing each batch once, then recording its commit.
 
-def _batch_writer(out_dir: str):
-    """A foreachBatch function writing each batch once, then recording its commit."""
+    Every attempt writes to a folder of its own and commits by writing a small
+    marker; a batch re-run after a failure or restart is skipped once a marker for
+    it exists, and an attempt that died half-way is never read.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{out_dir}/commits/batch={batch_id:020d}"
-        try:
-            spark.read.parquet(marker).limit(1).collect()
-            return  # already committed before a restart
-        except Exception as missing:  # the marker does not exist yet
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-        target = f"{out_dir}/batches/batch={batch_id:020d}-{spark.sparkContext.applicationId}"
+        committed = _committed_batches(spark, out_dir)
+        if committed is not None and committed.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        attempt = f"{batch_id:020d}-{uuid.uuid4().hex}"
+        target = f"{out_dir}/batches/{attempt}"
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(target)
-        spark.createDataFrame([(batch_id, target)], "batch_id bigint, path string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(marker)
+        marker = spark.createDataFrame([(batch_id, target)], "batch_id bigint, path string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/commits/{attempt}")
 
     return write_batch
 
 
 def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows of committed batches, with their batch id in ``_batch``."""
-    paths = [r.path for r in _committed_batches(spark, out_dir).select("path").collect()]
+    committed = _committed_batches(spark, out_dir)
+    paths = [] if committed is None else [r.path for r in committed.select("path").collect()]
     if not paths:
         raise RuntimeError(f"no committed batch under {out_dir}")
     return spark.read.parquet(*paths)
@@ -95,7 +107,8 @@ def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows of the most recent committed batch (for complete-mode outputs)."""
-    latest = _committed_batches(spark, out_dir).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    committed = _committed_batches(spark, out_dir)
+    latest = [] if committed is None else committed.orderBy(F.col("batch_id").desc()).limit(1).collect()
     if not latest:
         raise RuntimeError(f"no committed batch under {out_dir}")
     return spark.read.parquet(latest[0].path).drop("_batch")
@@ -122,7 +135,7 @@ def start_running_word_count(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(out_dir))
+        .foreachBatch(idempotent_batch_sink(out_dir))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -161,7 +174,7 @@ def start_hourly_word_count(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(out_dir))
+        .foreachBatch(idempotent_batch_sink(out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -89,3 +89,18 @@ def test_archive_lands_each_line_once(spark):
 def test_socket_source_is_configured_without_connecting(spark):
     lines = stream.stream_lines(spark, source="socket", host="localhost", port=9999)
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_batch_sink_applies_each_batch_once(spark):
+    out = fresh_path(spark, "sink")
+    sink = stream.idempotent_batch_sink(out)
+    first = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    again = spark.createDataFrame([("a", 99)], "word string, count bigint")
+    sink(first, 0)
+    sink(again, 0)  # the same batch re-run after a restart is skipped
+    # An attempt that died before committing leaves a folder that is never read.
+    spark.createDataFrame([("z", 5)], "word string, count bigint").write.parquet(f"{out}/batches/00000000000000000001-dead")
+    sink(spark.createDataFrame([("b", 2)], "word string, count bigint"), 1)
+    rows = sorted((r.word, r["count"], r._batch) for r in stream.committed_rows(spark, out).collect())
+    assert rows == [("a", 1, 0), ("b", 2, 1)]
+    assert [(r.word, r["count"]) for r in stream.latest_snapshot(spark, out).collect()] == [("b", 2)]
