@@ -287,42 +287,52 @@ def largest_share_events(
 def control_totals_from_detail(events: DataFrame, groups: DataFrame, detail: DataFrame) -> DataFrame:
     """One row of counts and money totals from the inputs and an allocation detail frame.
 
-    ``detail`` has the layout of :func:`allocation_frame` (it may be a stored copy).
-    All figures come from one aggregate over a tagged union of the stages, so the
-    report costs one pass over each input and needs no join between one-row results.
-    The residual of a group is its total minus the sum of its non-null rough shares.
+    ``detail`` has the layout of :func:`allocation_frame` (it may be a stored copy)
+    and is read once: one per-group aggregate gives each group's rough sum, final sum,
+    row count and residual (its total minus the sum of its non-null rough shares),
+    and the global figures add those up. The inputs contribute through a tagged
+    union, so the report needs no join between one-row results.
     """
     money = "decimal(38,2)"
-    residuals = (
-        detail.groupBy("group_no")
-        .agg(
-            F.max("total_value").alias("_v"),
-            F.sum("rough").alias("_rough_sum"),
+    per_group = detail.groupBy("group_no").agg(
+        F.max("total_value").alias("_v"),
+        F.sum("rough").alias("_rough"),
+        F.sum("value").alias("_final"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    residual = F.when(F.col("_rough").isNotNull(), F.col("_v") - F.col("_rough"))
+    stages = (
+        events.select(
+            F.lit("in_event").alias("_stage"),
+            *[F.lit(None).cast(money).alias(c) for c in ("_group_total", "_rough", "_final", "_residual")],
+            F.lit(0).cast("bigint").alias("_rows"),
+        )
+        .unionByName(
+            groups.select(
+                F.lit("in_group").alias("_stage"),
+                F.col("total_value").cast(money).alias("_group_total"),
+                *[F.lit(None).cast(money).alias(c) for c in ("_rough", "_final", "_residual")],
+                F.lit(0).cast("bigint").alias("_rows"),
+            )
         )
-        .where(F.col("_rough_sum").isNotNull())
-        .select((F.col("_v") - F.col("_rough_sum")).alias("_amount"))
-    )
-    parts = (
-        events.select(F.lit("in_event").alias("_stage"), F.lit(None).cast(money).alias("_amount"))
-        .unionByName(groups.select(F.lit("in_group").alias("_stage"), F.col("total_value").cast(money).alias("_amount")))
-        .unionByName(detail.select(F.lit("rough").alias("_stage"), F.col("rough").cast(money).alias("_amount")))
-        .unionByName(detail.select(F.lit("final").alias("_stage"), F.col("value").cast(money).alias("_amount")))
-        .unionByName(residuals.select(F.lit("residual").alias("_stage"), F.col("_amount").cast(money).alias("_amount")))
-    )
-
-    def total(stage: str) -> Column:
-        return F.sum(F.when(F.col("_stage") == stage, F.col("_amount")))
-
-    def rows(stage: str) -> Column:
-        return F.count(F.when(F.col("_stage") == stage, F.lit(1)))
-
-    return parts.agg(
-        rows("in_event").alias("input_events"),
-        total("in_group").cast(money).alias("input_groups_total"),
-        total("rough").cast(money).alias("rough_total"),
-        total("residual").cast(money).alias("residual_total"),
-        total("final").cast(money).alias("allocated_total"),
-        rows("final").alias("output_events"),
+        .unionByName(
+            per_group.select(
+                F.lit("allocated").alias("_stage"),
+                F.lit(None).cast(money).alias("_group_total"),
+                F.col("_rough").cast(money).alias("_rough"),
+                F.col("_final").cast(money).alias("_final"),
+                residual.cast(money).alias("_residual"),
+                F.col("_rows").cast("bigint").alias("_rows"),
+            )
+        )
+    )
+    return stages.agg(
+        F.count(F.when(F.col("_stage") == "in_event", F.lit(1))).alias("input_events"),
+        F.sum("_group_total").cast(money).alias("input_groups_total"),
+        F.sum("_rough").cast(money).alias("rough_total"),
+        F.sum("_residual").cast(money).alias("residual_total"),
+        F.sum("_final").cast(money).alias("allocated_total"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("output_events"),
     )
 
 

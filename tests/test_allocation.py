@@ -195,3 +195,11 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     a = alloc.allocate(events, groups)
     b = alloc.allocate(events.repartition(13).orderBy(F.rand(3)), groups.repartition(5))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_control_totals_on_empty_input(spark):
+    events = spark.createDataFrame([], EVENTS_SCHEMA)
+    groups = spark.createDataFrame([], GROUPS_SCHEMA)
+    row = alloc.control_totals(events, groups).first()
+    assert (row.input_events, row.output_events) == (0, 0)
+    assert row.allocated_total is None and row.rough_total is None
