@@ -63,15 +63,20 @@ def stream_lines(
     return reader.load(path)
 
 
-def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(batch_id, path) of every committed batch, one path per batch; None before the first commit."""
+def _commit_markers(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every commit marker (batch_id, path); None before the first commit."""
     try:
-        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/commits")
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/commits")
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
             return None
         raise
-    return commits.groupBy("batch_id").agg(F.min("path").alias("path"))
+
+
+def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """(batch_id, path) of every committed batch, one path per batch; None before the first commit."""
+    markers = _commit_markers(spark, out_dir)
+    return None if markers is None else markers.groupBy("batch_id").agg(F.min("path").alias("path"))
 
 
 def idempotent_batch_sink(out_dir: str):
@@ -84,8 +89,8 @@ def idempotent_batch_sink(out_dir: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed = _committed_batches(spark, out_dir)
-        if committed is not None and committed.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        markers = _commit_markers(spark, out_dir)
+        if markers is not None and markers.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
         attempt = f"{batch_id:020d}-{uuid.uuid4().hex}"
         target = f"{out_dir}/batches/{attempt}"
