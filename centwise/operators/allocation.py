@@ -58,11 +58,12 @@ def group_total_stats(groups: DataFrame) -> DataFrame:
     )
 
 
-def unambiguous_totals(groups: DataFrame) -> DataFrame:
-    """(group_no, total_value) for groups with exactly one distinct total, null counting as one.
+def _single_total_stats(groups: DataFrame) -> DataFrame:
+    """Per group_no: ``single`` (exactly one distinct total, null counting as one) and ``total_value``.
 
-    One aggregate with map-side combining: a group is unambiguous when it holds no
-    null and its smallest and largest totals agree, or when every total is null.
+    Counts, min and max only, so the aggregate runs in a hash table with map-side
+    combining: a group has one total when it holds no null and its smallest and
+    largest totals agree, or when every total is null.
     """
     stats = groups.groupBy("group_no").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -70,10 +71,21 @@ def unambiguous_totals(groups: DataFrame) -> DataFrame:
         F.min("total_value").alias("_lo"),
         F.max("total_value").alias("total_value"),
     )
-    unique = ((F.col("_filled") == F.col("_rows")) & (F.col("_lo") == F.col("total_value"))) | (
+    single = ((F.col("_filled") == F.col("_rows")) & (F.col("_lo") == F.col("total_value"))) | (
         F.col("_filled") == 0
     )
-    return stats.where(F.col("group_no").isNotNull() & unique).select("group_no", "total_value")
+    return stats.select("group_no", single.alias("single"), "total_value")
+
+
+def total_conflicts(groups: DataFrame) -> DataFrame:
+    """Per group_no: whether it holds more than one distinct total (null counting as one)."""
+    return _single_total_stats(groups).select("group_no", (~F.col("single")).alias("conflicting"))
+
+
+def unambiguous_totals(groups: DataFrame) -> DataFrame:
+    """(group_no, total_value) for groups with exactly one distinct total, null counting as one."""
+    stats = _single_total_stats(groups)
+    return stats.where(F.col("group_no").isNotNull() & F.col("single")).select("group_no", "total_value")
 
 
 def _broadcast_bound(groups: DataFrame, groups_bound: int | None) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.operators.allocation import distinct_events, group_total_stats
+from centwise.operators.allocation import distinct_events, group_total_stats, total_conflicts
 from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
@@ -55,13 +55,13 @@ def allocation_coverage_gaps(events: DataFrame, groups: DataFrame) -> DataFrame:
     the join's size follows the number of groups, not of events.
     """
     counts = _event_counts(events)
-    stats = group_total_stats(groups).select("group_no", "distinct_totals")
+    stats = total_conflicts(groups)
     in_events = counts.where(F.col("group_no").isNotNull())
     joined = in_events.join(stats, "group_no", "full_outer")
     reason = (
         F.when(F.col("events").isNull(), F.lit("no_events"))
-        .when(F.col("distinct_totals").isNull(), F.lit("no_total"))
-        .when(F.col("distinct_totals") > 1, F.lit("conflicting_total"))
+        .when(F.col("conflicting").isNull(), F.lit("no_total"))
+        .when(F.col("conflicting"), F.lit("conflicting_total"))
     )
     gaps = joined.select(
         "group_no", reason.alias("reason"), F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")
@@ -86,12 +86,12 @@ def events_left_out(
     """
     bound = groups.count() if groups_bound is None else groups_bound
     ev = distinct_events(events)
-    stats = group_total_stats(groups).select("group_no", "distinct_totals")
+    stats = total_conflicts(groups)
     joined = ev.join(bounded_broadcast(stats, bound, broadcast_rows), "group_no", "left")
     reason = (
         F.when(F.col("group_no").isNull(), F.lit("null_group"))
-        .when(F.col("distinct_totals").isNull(), F.lit("no_total"))
-        .when(F.col("distinct_totals") > 1, F.lit("conflicting_total"))
+        .when(F.col("conflicting").isNull(), F.lit("no_total"))
+        .when(F.col("conflicting"), F.lit("conflicting_total"))
     )
     return joined.select("id", "event_time", "group_no", "weight", reason.alias("reason")).where(
         F.col("reason").isNotNull()
