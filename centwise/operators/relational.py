@@ -14,9 +14,12 @@ def reconcile(a: DataFrame, b: DataFrame, a_only: str = "left_only", b_only: str
 
     Rows are compared over all columns, positionally, with null equal to null
     (``EXCEPT DISTINCT``), so repeated rows count once. Both results are read in full.
+    Each side is de-duplicated first, which collapses copies of a row in every task
+    before anything is shuffled; the anti-joins then reuse that partitioning.
     """
-    left = a.subtract(b).select(F.lit(a_only).alias("side"), *a.columns)
-    right = b.subtract(a).select(F.lit(b_only).alias("side"), *b.columns)
+    a_rows, b_rows = a.distinct(), b.distinct()
+    left = a_rows.subtract(b_rows).select(F.lit(a_only).alias("side"), *a.columns)
+    right = b_rows.subtract(a_rows).select(F.lit(b_only).alias("side"), *b.columns)
     return left.unionByName(right)
 
 
