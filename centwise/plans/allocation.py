@@ -88,6 +88,12 @@ def allocate_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_group_allocation(events, groups, HALF_UP, groups_bound=bound)
 
 
+def allocate_per_group_half_even(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-group method with rough shares rounded half to even."""
+    events, groups, bound = _inputs(spark, tables_dir)
+    return per_group_allocation(events, groups, HALF_EVEN, groups_bound=bound)
+
+
 def allocate_rough(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, groups, bound = _inputs(spark, tables_dir)
     return alloc.allocate_rough(events, groups, groups_bound=bound)

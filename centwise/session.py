@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Large inputs: read ~256 MB per task and aim post-shuffle partitions at the
+    # same size; set spark.sql.shuffle.partitions to about input bytes / 256 MB and
+    # let adaptive execution coalesce from there.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Running word counts keep a state entry per distinct word; RocksDB keeps that
