@@ -35,7 +35,13 @@ from centwise.functions.numeric import (
     share_of_total,
 )
 from centwise.functions.timefmt import utc_date
-from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from centwise.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_ROWS_PER_SALT,
+    SALT,
+    GroupJoin,
+    bounded_broadcast,
+)
 
 EVENT_COLUMNS = ("id", "event_time", "group_no", "weight")
 ALLOCATED_COLUMNS = (*EVENT_COLUMNS, "value")
@@ -93,18 +99,77 @@ def _broadcast_bound(groups: DataFrame, groups_bound: int | None) -> int:
     return groups.count() if groups_bound is None else groups_bound
 
 
+def group_join(
+    events: DataFrame,
+    distinct: DataFrame,
+    counts: DataFrame,
+    groups_bound: int,
+    events_bound: int | None,
+    broadcast_rows: int,
+    rows_per_salt: int,
+) -> GroupJoin:
+    """How distinct events meet per-group tables: broadcast, or a shuffle with hot groups salted.
+
+    ``counts`` holds (group_no, _n) over ``distinct``. The raw events' row count,
+    which bounds the number of hot groups, is taken only when the join shuffles.
+    """
+    if groups_bound > broadcast_rows and events_bound is None:
+        events_bound = events.count()
+    return GroupJoin(
+        counts,
+        key="group_no",
+        groups_bound=groups_bound,
+        events_bound=events_bound,
+        broadcast_rows=broadcast_rows,
+        rows_per_salt=rows_per_salt,
+        salt_columns=EVENT_COLUMNS,
+    )
+
+
 def match_events(
     events: DataFrame,
     groups: DataFrame,
     *,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Distinct events of groups with one unambiguous total, with that total attached."""
     bound = _broadcast_bound(groups, groups_bound)
     ev = distinct_events(events).where(F.col("group_no").isNotNull())
-    totals = bounded_broadcast(unambiguous_totals(groups), bound, broadcast_rows)
-    return ev.join(totals, "group_no").select(*EVENT_COLUMNS, "total_value")
+    counts = ev.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
+    joins = group_join(events, ev, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    matched = joins.join(joins.salted_events(ev), unambiguous_totals(groups))
+    return matched.select(*EVENT_COLUMNS, "total_value")
+
+
+def _rough_shares(
+    events: DataFrame,
+    groups: DataFrame,
+    rounding: str,
+    groups_bound: int,
+    events_bound: int | None,
+    broadcast_rows: int,
+    rows_per_salt: int,
+) -> tuple[DataFrame, GroupJoin]:
+    ev = distinct_events(events).where(F.col("group_no").isNotNull())
+    stats = ev.groupBy("group_no").agg(
+        F.try_sum("weight").alias("total_weight"), F.count(F.lit(1)).alias("_n")
+    )
+    joins = group_join(events, ev, stats, groups_bound, events_bound, broadcast_rows, rows_per_salt)
+    per_group = unambiguous_totals(groups).join(stats, "group_no").select(
+        "group_no",
+        "total_value",
+        "total_weight",
+        scaled_integer(F.col("total_value"), 2).alias("_t"),
+        scaled_integer(F.col("total_weight"), 4).alias("_d"),
+    )
+    joined = joins.join(joins.salted_events(ev), per_group)
+    weight_units = (F.col("weight") * F.lit(10_000)).cast("bigint")
+    share = share_of_total(F.col("_t"), weight_units, F.col("_d"), rounding)
+    rough = joined.select(*EVENT_COLUMNS, "total_value", "total_weight", "_t", share.alias("_r"), SALT)
+    return rough, joins
 
 
 def rough_share_frame(
@@ -113,7 +178,9 @@ def rough_share_frame(
     rounding: str = HALF_UP,
     *,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Matched events with their group's total, weight sum and rough share in cents (``_r``).
 
@@ -122,19 +189,8 @@ def rough_share_frame(
     ``_t`` (total in cents) and ``_r`` (rough share in cents, bigint).
     """
     bound = _broadcast_bound(groups, groups_bound)
-    ev = distinct_events(events).where(F.col("group_no").isNotNull())
-    weight_sums = ev.groupBy("group_no").agg(F.try_sum("weight").alias("total_weight"))
-    per_group = unambiguous_totals(groups).join(weight_sums, "group_no").select(
-        "group_no",
-        "total_value",
-        "total_weight",
-        scaled_integer(F.col("total_value"), 2).alias("_t"),
-        scaled_integer(F.col("total_weight"), 4).alias("_d"),
-    )
-    joined = ev.join(bounded_broadcast(per_group, bound, broadcast_rows), "group_no")
-    weight_units = (F.col("weight") * F.lit(10_000)).cast("bigint")
-    share = share_of_total(F.col("_t"), weight_units, F.col("_d"), rounding)
-    return joined.select(*EVENT_COLUMNS, "total_value", "total_weight", "_t", share.alias("_r"))
+    rough, _ = _rough_shares(events, groups, rounding, bound, events_bound, broadcast_rows, rows_per_salt)
+    return rough.drop(SALT)
 
 
 def _residual_rank() -> Column:
@@ -177,17 +233,21 @@ def _allocation_stages(
     rounding: str,
     groups_bound: int | None,
     broadcast_rows: int,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rough shares, the per-group residual summary and the final frame, sharing one plan."""
+    """The rough shares, the per-group residual summary and the final frame, sharing one plan.
+
+    The residuals are attached through the same group join as the totals, so when
+    the events are shuffled they are shuffled once, on (group_no, salt).
+    """
     bound = _broadcast_bound(groups, groups_bound)
-    rough = rough_share_frame(
-        events, groups, rounding, groups_bound=bound, broadcast_rows=broadcast_rows
-    )
+    rough, joins = _rough_shares(events, groups, rounding, bound, events_bound, broadcast_rows, rows_per_salt)
     summary = residual_frame(rough)
     residuals = summary.where(
         F.col("_has_share") & F.col("_residual").isNotNull() & (F.col("_residual") != 0)
     ).select("group_no", "_residual", "_tid", "_ttime", "_tweight")
-    joined = rough.join(bounded_broadcast(residuals, bound, broadcast_rows), "group_no", "left")
+    joined = joins.join(rough, residuals, "left")
     is_target = (
         F.col("_residual").isNotNull()
         & F.col("_r").isNotNull()
@@ -204,7 +264,7 @@ def _allocation_stages(
         cents_to_money(final_cents).alias("value"),
         is_target.alias("corrected"),
     )
-    return rough, summary, frame
+    return rough.drop(SALT), summary, frame
 
 
 def allocation_frame(
@@ -214,13 +274,17 @@ def allocation_frame(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Allocated events with their rough share, final value and group facts.
 
     Columns: id, event_time, group_no, weight, total_value, total_weight,
     rough (decimal(16,2)), value (decimal(16,2)), corrected (boolean).
     """
-    return _allocation_stages(events, groups, rounding, groups_bound, broadcast_rows)[2]
+    return _allocation_stages(
+        events, groups, rounding, groups_bound, broadcast_rows, events_bound, rows_per_salt
+    )[2]
 
 
 def allocate(
@@ -230,13 +294,21 @@ def allocate(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Split each group's total over its events by weight so values sum exactly to the total.
 
     Returns id, event_time, group_no, weight, value (decimal(16,2)).
     """
     frame = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events,
+        groups,
+        rounding,
+        groups_bound=groups_bound,
+        broadcast_rows=broadcast_rows,
+        events_bound=events_bound,
+        rows_per_salt=rows_per_salt,
     )
     return frame.select(*ALLOCATED_COLUMNS)
 
@@ -248,10 +320,13 @@ def allocate_rough(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Each allocated event's rounded proportional share, before residual correction."""
     rough = rough_share_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     return rough.select(*EVENT_COLUMNS, cents_to_money(F.col("_r")).alias("value"))
 
@@ -263,10 +338,13 @@ def allocation_residuals(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Groups whose rough shares miss the total: the gap and the event that absorbs it."""
     rough = rough_share_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     res = residual_frame(rough)
     return res.where(
@@ -286,10 +364,13 @@ def largest_share_events(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Per group with a non-null share: the event ranked first by |share|, time, id."""
     rough = rough_share_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     return residual_frame(rough).where(F.col("_has_share")).select(
         "group_no", F.col("_tid").alias("id")
@@ -355,10 +436,13 @@ def control_totals(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """One row of counts and money totals for the allocation's input, rough and final stages."""
     detail = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     return control_totals_from_detail(events, groups, detail)
 
@@ -370,10 +454,13 @@ def allocation_audit(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Per group: do the values add up to the total, and was at most one event corrected?"""
     frame = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     per_group = frame.groupBy("group_no").agg(
         F.count(F.lit(1)).alias("events"),
@@ -394,6 +481,8 @@ def allocation_group_summary(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """One row per allocated group: inputs, rough and final sums, the rounding error and who took it.
 
@@ -402,7 +491,8 @@ def allocation_group_summary(
     corrected_id (the event that took a non-zero error, else null), allocated_total.
     """
     frame = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     per_group = frame.groupBy("group_no").agg(
         F.count(F.lit(1)).alias("events"),
@@ -432,10 +522,13 @@ def residual_sign_flips(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Events whose value changed sign (-1, 0, 1) when the group's residual was added."""
     frame = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     flipped = (
         F.col("rough").isNotNull()
@@ -454,6 +547,8 @@ def unallocatable_groups(
     *,
     groups_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events_bound: int | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Matched groups whose every allocated value is null, with the first cause that applies.
 
@@ -461,7 +556,8 @@ def unallocatable_groups(
     shares all fall outside decimal(16,2) is reported as 'out_of_range'.
     """
     frame = allocation_frame(
-        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows
+        events, groups, rounding, groups_bound=groups_bound, broadcast_rows=broadcast_rows,
+        events_bound=events_bound, rows_per_salt=rows_per_salt,
     )
     per_group = frame.groupBy("group_no").agg(
         F.count(F.lit(1)).alias("events"),

@@ -30,9 +30,10 @@ from centwise.operators.allocation import (
     EVENT_COLUMNS,
     _broadcast_bound,
     distinct_events,
+    group_join,
     unambiguous_totals,
 )
-from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_SALT
 
 _OUTPUT_SCHEMA = "id bigint, event_time timestamp, group_no bigint, weight decimal(16,4), value_cents bigint"
 
@@ -182,7 +183,9 @@ def allocate_per_group(
     *,
     group_batches: int = 1,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Allocate each group's total by one call per group over its ordered event list.
 
@@ -196,13 +199,16 @@ def allocate_per_group(
         raise ValueError("group_batches must be at least 1")
     bound = _broadcast_bound(groups, groups_bound)
     ev = distinct_events(events).where(F.col("group_no").isNotNull())
-    weight_sums = ev.groupBy("group_no").agg(F.try_sum("weight").alias("_weight_sum"))
+    weight_sums = ev.groupBy("group_no").agg(
+        F.try_sum("weight").alias("_weight_sum"), F.count(F.lit(1)).alias("_n")
+    )
     per_group = unambiguous_totals(groups).join(weight_sums, "group_no").select(
         "group_no",
         scaled_integer(F.col("total_value"), 2).cast("string").alias("_t"),
         scaled_integer(F.col("_weight_sum"), 4).cast("string").alias("_d"),
     )
-    prepared = ev.join(bounded_broadcast(per_group, bound, broadcast_rows), "group_no").select(
+    joins = group_join(events, ev, weight_sums, bound, events_bound, broadcast_rows, rows_per_salt)
+    prepared = joins.join(joins.salted_events(ev), per_group).select(
         *EVENT_COLUMNS, "_t", "_d", scaled_integer(F.col("weight"), 4).cast("bigint").alias("_w")
     )
     _ship_by_value()

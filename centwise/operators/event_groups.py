@@ -9,9 +9,11 @@ from centwise.operators.allocation import (
     DEFAULT_BROADCAST_ROWS,
     _broadcast_bound,
     distinct_events,
+    group_join,
     match_events,
+    unambiguous_totals,
 )
-from centwise.operators.joins import bounded_broadcast
+from centwise.operators.joins import DEFAULT_ROWS_PER_SALT
 
 
 def group_weight_totals(events: DataFrame) -> DataFrame:
@@ -29,13 +31,22 @@ def event_weight_shares(
     groups: DataFrame,
     *,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
-    """Each matched event's weight, its group's weight sum and its fraction of that sum (double)."""
+    """Each matched event's weight, its group's weight sum and its fraction of that sum (double).
+
+    The group totals and the weight sums reach the events through one group join,
+    so when the events are shuffled they are shuffled once, with hot groups salted.
+    """
     bound = _broadcast_bound(groups, groups_bound)
-    matched = match_events(events, groups, groups_bound=bound, broadcast_rows=broadcast_rows)
+    ev = distinct_events(events).where(F.col("group_no").isNotNull())
+    counts = ev.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
+    joins = group_join(events, ev, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    matched = joins.join(joins.salted_events(ev), unambiguous_totals(groups).select("group_no"))
     sums = matched.groupBy("group_no").agg(F.try_sum("weight").cast("decimal(26,4)").alias("total_weight"))
-    joined = matched.join(bounded_broadcast(sums, bound, broadcast_rows), "group_no")
+    joined = joins.join(matched, sums)
     share = F.when(
         F.col("total_weight") != 0, F.col("weight").cast("double") / F.col("total_weight").cast("double")
     )
@@ -47,7 +58,9 @@ def group_event_lists(
     groups: DataFrame,
     *,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """One nested record per matched group: total and events ordered by event_time (null first), id.
 
@@ -55,7 +68,14 @@ def group_event_lists(
     the list is built with map-side partial lists, and the ordering is applied
     once per group.
     """
-    matched = match_events(events, groups, groups_bound=groups_bound, broadcast_rows=broadcast_rows)
+    matched = match_events(
+        events,
+        groups,
+        groups_bound=groups_bound,
+        events_bound=events_bound,
+        broadcast_rows=broadcast_rows,
+        rows_per_salt=rows_per_salt,
+    )
     items = F.struct(F.col("event_time"), F.col("id"), F.col("weight"))
     nested = matched.groupBy("group_no").agg(
         F.max("total_value").alias("total_value"),

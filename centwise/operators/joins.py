@@ -65,3 +65,73 @@ def lookup_with_default(
     if matched_flag:
         result = result.withColumn(matched_flag, found)
     return result.drop("_lk_key", "_lk_exact", "_lk_default_ref", "_lk_default_key", "_lk_default")
+
+
+# A group with more distinct events than this is split over several tasks when it
+# has to be shuffled by its key (about 100 MB of events per task).
+DEFAULT_ROWS_PER_SALT = 2_000_000
+
+SALT = "_salt"
+
+
+class GroupJoin:
+    """Joins of a large event table to per-group tables, safe when one group is huge.
+
+    When the per-group tables are provably small they are broadcast and the events
+    never move. Otherwise the join is a shuffle on (key, salt): groups with more
+    than ``rows_per_salt`` events ("hot" groups, at most events/rows_per_salt of
+    them, so they are broadcast) spread their events over several salts chosen by
+    a hash of the row, and every per-group table is replicated once per salt of its
+    group. All joins made through one GroupJoin share that partitioning, so the
+    events are shuffled once however many per-group tables are attached.
+    """
+
+    def __init__(
+        self,
+        counts: DataFrame,
+        *,
+        key: str,
+        groups_bound: int,
+        events_bound: int | None,
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+        salt_columns: tuple[str, ...],
+        max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+    ) -> None:
+        """``counts`` holds (key, _n): distinct events per key; ``salt_columns`` pick a row's salt."""
+        if not salt_columns:
+            raise ValueError("salting needs columns to hash, so a retried task picks the same salts")
+        self.key = key
+        self.broadcast = groups_bound <= broadcast_rows
+        self.salt_columns = salt_columns
+        self.hot = None
+        if not self.broadcast:
+            if events_bound is None:
+                raise ValueError("a shuffled group join needs an upper bound on the number of events")
+            # Never more hot groups than can be broadcast: at most events_bound / per_salt.
+            per_salt = max(rows_per_salt, -(-events_bound // max(max_hot_keys, 1)))
+            self.hot = F.broadcast(
+                counts.where(F.col("_n") > F.lit(per_salt)).select(
+                    F.col(key).alias("_hot_key"), F.ceil(F.col("_n") / F.lit(per_salt)).cast("int").alias("_salts")
+                )
+            )
+
+    def salted_events(self, events: DataFrame) -> DataFrame:
+        """The events with their salt (0 unless their group is hot)."""
+        if self.broadcast:
+            return events.withColumn(SALT, F.lit(0))
+        hashed = F.xxhash64(*[F.col(c) for c in self.salt_columns])
+        joined = events.join(self.hot, events[self.key] == F.col("_hot_key"), "left")
+        salt = F.when(F.col("_salts").isNotNull(), F.pmod(hashed, F.col("_salts"))).otherwise(F.lit(0))
+        return joined.withColumn(SALT, salt.cast("int")).drop("_hot_key", "_salts")
+
+    def side(self, per_group: DataFrame) -> DataFrame:
+        """A per-group table ready to join salted events on (key, salt)."""
+        if self.broadcast:
+            return F.broadcast(per_group.withColumn(SALT, F.lit(0)))
+        joined = per_group.join(self.hot, per_group[self.key] == F.col("_hot_key"), "left")
+        salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1))
+        return joined.withColumn(SALT, F.explode(salts)).drop("_hot_key", "_salts")
+
+    def join(self, salted_events: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        return salted_events.join(self.side(per_group), [self.key, SALT], how)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centwise.operators.allocation import distinct_events, group_total_stats, total_conflicts
-from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from centwise.operators.allocation import distinct_events, group_join, group_total_stats, total_conflicts
+from centwise.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_SALT
 
 
 def group_key_conflicts(groups: DataFrame) -> DataFrame:
@@ -77,22 +77,26 @@ def events_left_out(
     groups: DataFrame,
     *,
     groups_bound: int | None = None,
+    events_bound: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Distinct event rows the allocation does not return, with the reason.
 
     Allocation keeps exactly the events whose group has one unambiguous total, so
-    the rest are classified directly from the per-group total statistics.
+    the rest are classified directly from the per-group total statistics. Rows
+    without a group never join anything (they would all meet in one task); the
+    others reach the statistics through a group join that salts hot groups.
     """
     bound = groups.count() if groups_bound is None else groups_bound
     ev = distinct_events(events)
-    stats = total_conflicts(groups)
-    joined = ev.join(bounded_broadcast(stats, bound, broadcast_rows), "group_no", "left")
-    reason = (
-        F.when(F.col("group_no").isNull(), F.lit("null_group"))
-        .when(F.col("conflicting").isNull(), F.lit("no_total"))
-        .when(F.col("conflicting"), F.lit("conflicting_total"))
-    )
-    return joined.select("id", "event_time", "group_no", "weight", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    no_group = ev.where(F.col("group_no").isNull()).withColumn("reason", F.lit("null_group"))
+    grouped = ev.where(F.col("group_no").isNotNull())
+    counts = grouped.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
+    joins = group_join(events, grouped, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    joined = joins.join(joins.salted_events(grouped), total_conflicts(groups), "left")
+    reason = F.when(F.col("conflicting").isNull(), F.lit("no_total")).when(
+        F.col("conflicting"), F.lit("conflicting_total")
     )
+    classified = joined.select("id", "event_time", "group_no", "weight", reason.alias("reason"))
+    return classified.where(F.col("reason").isNotNull()).unionByName(no_group)

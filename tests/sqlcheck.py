@@ -68,12 +68,12 @@ def assert_matches_sql(df, tables_dir: str, query: str) -> None:
         )
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     """The physical plan as ``explain()`` prints it."""
     import contextlib
     import io
 
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buffer.getvalue()

@@ -26,10 +26,12 @@ def test_large_group_tables_are_not_broadcast(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_text(alloc.allocate(events, groups, groups_bound=10**9, broadcast_rows=1000))
+        plan = plan_text(alloc.allocate(events, groups, groups_bound=10**9, broadcast_rows=1000), mode="simple")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" not in plan
+    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    # The only broadcast left is the small table of hot groups, bounded by construction.
+    assert broadcasts and all("_hot_key" in line for line in broadcasts)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
@@ -50,3 +52,26 @@ def test_group_filter_reaches_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(jobs.distinct_groups_with_events(spark, sf001))
     assert "ReadSchema: struct<group_no:bigint>" in plan
+
+
+def test_many_groups_shuffle_with_hot_groups_salted(spark, data_root):
+    # Force the shuffled path and a tiny per-task share so the busiest group is split.
+    import os
+
+    from centwise.operators import event_groups, validation
+    from tests.sqlcheck import assert_matches_sql
+
+    tables = os.path.join(data_root, "sf0.01")
+    events = read_table(spark, tables, "weighted_events")
+    groups = read_table(spark, tables, "value_groups")
+    salted = {"broadcast_rows": 0, "rows_per_salt": 500}
+    assert_matches_sql(alloc.allocate(events, groups, **salted), tables, "allocate_by_weight")
+    assert_matches_sql(alloc.control_totals(events, groups, **salted), tables, "allocation_control_totals")
+    assert_matches_sql(alloc.match_events(events, groups, **salted), tables, "events_with_group_totals")
+    assert_matches_sql(event_groups.event_weight_shares(events, groups, **salted), tables, "event_weight_shares")
+    assert_matches_sql(validation.events_left_out(events, groups, **salted), tables, "events_left_out")
+    assert_matches_sql(allocate_per_group(events, groups, **salted), tables, "allocate_per_group")
+    plan = plan_text(alloc.allocate(events, groups, **salted))
+    assert re.search(r"SortMergeJoin.*\[group_no#\d+L?, _salt#\d+\]", plan.replace("\n", " "))
+    assert "_hot_key" in plan and "BroadcastHashJoin" in plan
+    assert "Window" not in plan
