@@ -18,9 +18,10 @@ value outside decimal(16,2) is null.
 Plan shape, chosen for skew: no window is partitioned by group. Per-group facts
 (weight sum, residual, residual-taking event) are aggregates, which Spark combines
 map-side, so a group holding a third of all events never lands in one task. The
-events are shuffled once (to drop repeated rows); the per-group tables are joined
-back by broadcast when the groups table is small enough to bound them, otherwise by
-a sort-merge join that adaptive execution splits when a key is skewed.
+events are shuffled once to drop repeated rows; the per-group tables are joined
+back by broadcast when the groups table is small enough to bound them, otherwise
+through one shuffle on (group, salt) in which hot groups are spread over several
+salts (see :class:`centwise.operators.joins.GroupJoin`).
 """
 
 from __future__ import annotations
@@ -40,7 +41,6 @@ from centwise.operators.joins import (
     DEFAULT_ROWS_PER_SALT,
     SALT,
     GroupJoin,
-    bounded_broadcast,
 )
 
 EVENT_COLUMNS = ("id", "event_time", "group_no", "weight")
