@@ -49,3 +49,28 @@ def test_allocation_over_stand_ins_balances(spark):
     )
     assert per_group.where((F.col("s") != F.col("v")) | (F.col("changed") > 1)).count() == 0
     assert per_group.count() == 25
+
+
+def test_allocation_over_stand_ins_brute_force(spark):
+    from collections import defaultdict
+    from fractions import Fraction
+
+    events = generate_events(spark, 3000, 12, seed=3)
+    groups = generate_groups(spark, 12, seed=3)
+    rows = allocation_frame(events, groups).select("id", "event_time", "group_no", "weight", "total_value", "value").collect()
+    by_group = defaultdict(list)
+    for r in rows:
+        by_group[r.group_no].append(r)
+    for members in by_group.values():
+        total = members[0].total_value
+        w_sum = sum(Fraction(r.weight) for r in members)
+        shares = {}
+        for r in members:
+            x = Fraction(total) * 100 * Fraction(r.weight) / w_sum
+            q, rem = divmod(x.numerator, x.denominator)
+            shares[r.id] = q + (1 if 2 * rem >= x.denominator else 0)
+        target = min(members, key=lambda r: (-shares[r.id], r.event_time, r.id))
+        residual = int(total * 100) - sum(shares.values())
+        for r in members:
+            expected = shares[r.id] + (residual if r.id == target.id else 0)
+            assert int(r.value * 100) == expected
