@@ -101,7 +101,6 @@ def _broadcast_bound(groups: DataFrame, groups_bound: int | None) -> int:
 
 def group_join(
     events: DataFrame,
-    distinct: DataFrame,
     counts: DataFrame,
     groups_bound: int,
     events_bound: int | None,
@@ -110,8 +109,8 @@ def group_join(
 ) -> GroupJoin:
     """How distinct events meet per-group tables: broadcast, or a shuffle with hot groups salted.
 
-    ``counts`` holds (group_no, _n) over ``distinct``. The raw events' row count,
-    which bounds the number of hot groups, is taken only when the join shuffles.
+    ``counts`` holds (group_no, _n): distinct events per group. The raw events' row
+    count, which bounds the number of hot groups, is taken only when the join shuffles.
     """
     if groups_bound > broadcast_rows and events_bound is None:
         events_bound = events.count()
@@ -139,7 +138,7 @@ def match_events(
     bound = _broadcast_bound(groups, groups_bound)
     ev = distinct_events(events).where(F.col("group_no").isNotNull())
     counts = ev.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
-    joins = group_join(events, ev, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    joins = group_join(events, counts, bound, events_bound, broadcast_rows, rows_per_salt)
     matched = joins.join(joins.salted_events(ev), unambiguous_totals(groups))
     return matched.select(*EVENT_COLUMNS, "total_value")
 
@@ -153,11 +152,12 @@ def _rough_shares(
     broadcast_rows: int,
     rows_per_salt: int,
 ) -> tuple[DataFrame, GroupJoin]:
+    """Rough shares in cents with the group join that attached them (reused for the residuals)."""
     ev = distinct_events(events).where(F.col("group_no").isNotNull())
     stats = ev.groupBy("group_no").agg(
         F.try_sum("weight").alias("total_weight"), F.count(F.lit(1)).alias("_n")
     )
-    joins = group_join(events, ev, stats, groups_bound, events_bound, broadcast_rows, rows_per_salt)
+    joins = group_join(events, stats, groups_bound, events_bound, broadcast_rows, rows_per_salt)
     per_group = unambiguous_totals(groups).join(stats, "group_no").select(
         "group_no",
         "total_value",

@@ -207,7 +207,7 @@ def allocate_per_group(
         scaled_integer(F.col("total_value"), 2).cast("string").alias("_t"),
         scaled_integer(F.col("_weight_sum"), 4).cast("string").alias("_d"),
     )
-    joins = group_join(events, ev, weight_sums, bound, events_bound, broadcast_rows, rows_per_salt)
+    joins = group_join(events, weight_sums, bound, events_bound, broadcast_rows, rows_per_salt)
     prepared = joins.join(joins.salted_events(ev), per_group).select(
         *EVENT_COLUMNS, "_t", "_d", scaled_integer(F.col("weight"), 4).cast("bigint").alias("_w")
     )

@@ -43,7 +43,7 @@ def event_weight_shares(
     bound = _broadcast_bound(groups, groups_bound)
     ev = distinct_events(events).where(F.col("group_no").isNotNull())
     counts = ev.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
-    joins = group_join(events, ev, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    joins = group_join(events, counts, bound, events_bound, broadcast_rows, rows_per_salt)
     matched = joins.join(joins.salted_events(ev), unambiguous_totals(groups).select("group_no"))
     sums = matched.groupBy("group_no").agg(F.try_sum("weight").cast("decimal(26,4)").alias("total_weight"))
     joined = joins.join(matched, sums)

@@ -93,7 +93,7 @@ def events_left_out(
     no_group = ev.where(F.col("group_no").isNull()).withColumn("reason", F.lit("null_group"))
     grouped = ev.where(F.col("group_no").isNotNull())
     counts = grouped.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
-    joins = group_join(events, grouped, counts, bound, events_bound, broadcast_rows, rows_per_salt)
+    joins = group_join(events, counts, bound, events_bound, broadcast_rows, rows_per_salt)
     joined = joins.join(joins.salted_events(grouped), total_conflicts(groups), "left")
     reason = F.when(F.col("conflicting").isNull(), F.lit("no_total")).when(
         F.col("conflicting"), F.lit("conflicting_total")
