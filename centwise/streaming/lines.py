@@ -63,10 +63,11 @@ def stream_lines(
     return reader.load(path)
 
 
-def _commit_markers(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every commit marker (batch_id, path); None before the first commit."""
+def _commit_markers(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame | None:
+    """Commit markers (batch_id, path), all or one batch's; None when there are none."""
+    folder = f"{out_dir}/commits" if batch_id is None else f"{out_dir}/commits/{batch_id:020d}-*"
     try:
-        return spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/commits")
+        return spark.read.option("recursiveFileLookup", "true").parquet(folder)
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
             return None
@@ -89,8 +90,9 @@ def idempotent_batch_sink(out_dir: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        markers = _commit_markers(spark, out_dir)
-        if markers is not None and markers.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        # Only this batch's markers are read, so the check costs the same in a long-lived stream.
+        markers = _commit_markers(spark, out_dir, batch_id)
+        if markers is not None and markers.limit(1).count() > 0:
             return
         attempt = f"{batch_id:020d}-{uuid.uuid4().hex}"
         target = f"{out_dir}/batches/{attempt}"
