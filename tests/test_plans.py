@@ -75,3 +75,24 @@ def test_many_groups_shuffle_with_hot_groups_salted(spark, data_root):
     assert re.search(r"SortMergeJoin.*\[group_no#\d+L?, _salt#\d+\]", plan.replace("\n", " "))
     assert "_hot_key" in plan and "BroadcastHashJoin" in plan
     assert "Window" not in plan
+
+
+def test_hot_group_spreads_over_salts(spark):
+    from pyspark.sql import functions as F
+
+    from centwise.operators.joins import SALT, GroupJoin
+    from centwise.sources.synthetic import generate_events
+
+    # Two groups share 4,000 events, so each is far above 300 rows per salt.
+    events = generate_events(spark, 4000, 2, seed=9)
+    counts = events.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
+    joins = GroupJoin(
+        counts, key="group_no", groups_bound=10**9, events_bound=4000, broadcast_rows=10,
+        rows_per_salt=300, salt_columns=("id", "event_time", "weight"),
+    )
+    salted = joins.salted_events(events)
+    salts = {r.group_no: r.n for r in salted.groupBy("group_no").agg(F.countDistinct(SALT).alias("n")).collect()}
+    assert all(n >= 6 for n in salts.values())
+    per_group = counts.select("group_no", F.lit(1).alias("x"))
+    joined = joins.join(salted, per_group)
+    assert joined.count() == 4000
