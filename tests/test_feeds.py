@@ -22,12 +22,14 @@ def one_column(spark, values):
 
 
 def test_integer_text(spark):
+    # Delivered text, made up and deliberately malformed for the test.
     values = [" 12 ", "+7", "-3", "12.0", "G12", "id-5", "", None, "99999999999999999999", "1 2", "\t42\t"]
     got = [r.x for r in one_column(spark, values).select(parse_bigint(F.col("v")).alias("x")).collect()]
     assert got == [12, 7, -3, None, None, None, None, None, None, None, 42]
 
 
 def test_decimal_text(spark):
+    # Delivered text, made up and deliberately malformed for the test.
     values = ["4.2e+01", "1,079.4831", "$5.44", "387,97", "n/a", "2527.115", "-0.00005", "  40.8134 ", ".5", "7.", "1e30", "heavy"]
     got = [r.x for r in one_column(spark, values).select(parse_decimal(F.col("v"), 16, 4).alias("x")).collect()]
     assert got == [
@@ -39,6 +41,7 @@ def test_decimal_text(spark):
 
 
 def test_timestamp_text(spark):
+    # Delivered text, made up and deliberately malformed for the test.
     values = [
         "2026-04-03T01:02:03+00:00",
         "2026-04-03T01:02:03+02:00",

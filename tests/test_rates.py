@@ -13,6 +13,7 @@ from centwise.sources.tables import EMPLOYEES_SCHEMA, RATES_SCHEMA, read_table
 from tests.conftest import table_dirs
 from tests.sqlcheck import assert_matches_sql, plan_text
 
+# People, departments and pay made up for the test.
 EMPLOYEES = [
     (1, "John Doe", "sales", 100000.00),
     (2, "Pete Johnson", "maintenance", 50000.00),
