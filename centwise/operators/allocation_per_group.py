@@ -61,9 +61,19 @@ def _rank_key(share: int, event_time: int | None, event_id: int | None, weight:
     return (-abs(share), nulls_first(event_time), nulls_first(event_id), nulls_first(weight))
 
 
+_UTC_MICROS = pa.timestamp("us", tz="UTC")
+
+
 def _batch_with_values(batch: pa.RecordBatch, cents: list[int | None]) -> pa.RecordBatch:
+    """The batch's event columns plus ``value_cents``.
+
+    Timestamps arrive labelled with the session time zone and must leave labelled
+    UTC; relabelling keeps the instant unchanged.
+    """
+    columns = [batch.column(c) for c in EVENT_COLUMNS]
+    columns[EVENT_COLUMNS.index("event_time")] = columns[EVENT_COLUMNS.index("event_time")].cast(_UTC_MICROS)
     return pa.RecordBatch.from_arrays(
-        [batch.column(c) for c in EVENT_COLUMNS] + [pa.array(cents, type=pa.int64())],
+        columns + [pa.array(cents, type=pa.int64())],
         names=[*EVENT_COLUMNS, "value_cents"],
     )
 

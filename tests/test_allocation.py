@@ -203,3 +203,16 @@ def test_control_totals_on_empty_input(spark):
     row = alloc.control_totals(events, groups).first()
     assert (row.input_events, row.output_events) == (0, 0)
     assert row.allocated_total is None and row.rough_total is None
+
+
+def test_per_group_method_in_another_session_time_zone(spark, sf0001):
+    events = read_table(spark, sf0001, "weighted_events")
+    groups = read_table(spark, sf0001, "value_groups")
+    expected = sorted((tuple(r) for r in alloc.allocate(events, groups).collect()), key=repr)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted((tuple(r) for r in allocate_per_group(events, groups).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == expected
