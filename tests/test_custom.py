@@ -56,3 +56,17 @@ def test_format_round_trip(spark, sf001):
     text = files.format_round_trip(languages, "csv", fresh_path(spark, "rt"), order)
     assert text.schema.simpleString() == "struct<language:string,num_users:string>"
     assert text.count() == languages.count()
+
+
+def test_row_function_keeps_instants_in_any_session_time_zone(spark, sf0001):
+    events = read_table(spark, sf0001, "weighted_events").where(F.col("event_time").isNotNull())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        echoed = flat_map_rows(
+            events, lambda row, _: [{"id": row["id"], "event_time": row["event_time"]}], "id bigint, event_time timestamp"
+        )
+        original = events.select("id", "event_time")
+        assert echoed.exceptAll(original).count() == 0 and original.exceptAll(echoed).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
