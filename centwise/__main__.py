@@ -13,23 +13,14 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from centwise.functions.numeric import HALF_UP, ROUNDING_MODES
 from centwise.operators import rates, words
 from centwise.plans.allocation import run_allocation_job
-from centwise.session import RECOMMENDED_CONF
+from centwise.session import build_session
 from centwise.sources.tables import read_table
 from centwise.streaming import lines as stream
 
 
-def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("centwise")
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="centwise")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -56,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     stream_words.add_argument("--once", action="store_true", help="stop when caught up")
 
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = build_session()
     if args.job == "allocate":
         events = read_table(spark, args.tables, "weighted_events")
         groups = read_table(spark, args.tables, "value_groups")

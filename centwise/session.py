@@ -34,6 +34,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def build_session(app_name: str = "centwise", master: str | None = None) -> SparkSession:
+    """A session with the recommended settings (or the running one, with them applied where allowed)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint directory, as configured by spark.checkpoint.dir."""
     root = None
