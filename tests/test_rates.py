@@ -114,3 +114,17 @@ def test_rates_are_broadcast_and_stay_in_the_jvm(spark, sf001):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_significant_digits_match_decimal_context(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Context
+
+    rng = random.Random(5)
+    cents = [0, 5, -5, 99, 125, 135, -125, 99_500, 999_999, 10**15, -(10**15) + 1]
+    cents += [rng.randint(-10**12, 10**12) for _ in range(300)] + [rng.randint(-10**4, 10**4) for _ in range(300)]
+    df = spark.createDataFrame([(c,) for c in cents], "c bigint")
+    got = [r.s for r in df.select(round_significant_cents(F.col("c"), 2).alias("s")).collect()]
+    two_digits = Context(prec=2, rounding=ROUND_HALF_EVEN)
+    want = [int(two_digits.create_decimal(c)) for c in cents]
+    assert got == want
