@@ -10,6 +10,7 @@ back into bytes. Encoded texts are binary values of little-endian unsigned 32-bi
 from __future__ import annotations
 
 import base64
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -17,7 +18,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,10 +65,11 @@ FROM encoded JOIN vocabulary USING (id) GROUP BY part ORDER BY part
 """
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """A vocabulary file of lines "base64 rank", read by Spark so that it may lie in any store."""
-    lines = (row.value.split() for row in spark.read.text(path).collect())
-    return {base64.b64decode(token): int(rank) for token, rank in (x for x in lines if x)}
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """A vocabulary file of lines "base64 rank", by default the multilingual one in the folder TOKENIZER_DIR."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 class _Coder:

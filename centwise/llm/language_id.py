@@ -78,7 +78,7 @@ def _identify(examples: dict[str, bytes], min_margin: float):
     return run
 
 
-def identify_languages(documents: DataFrame, examples: dict[str, bytes], *, min_margin: float = 0.01) -> DataFrame:
+def identify_languages(documents: DataFrame, examples: dict[str, bytes], *, min_margin: float = 0.002) -> DataFrame:
     """The rows of documents with lang_pred, lang_score (0 to 1) and lang_reliable.
 
     lang_reliable is false when the second language's result is less than the share
