@@ -54,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if sc.master.startswith("local"):
+        if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
             # A local session is its own cluster: a folder on this machine is shared by all its tasks.
             return tempfile.mkdtemp(prefix="centwise-")
         raise RuntimeError(
