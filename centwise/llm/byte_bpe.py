@@ -30,9 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Pieces for one query; bounds its memory.
-_PIECES_AT_ONCE = 60_000
+_PIECES_AT_ONCE = 40_000
 #: Stretches of text whose tokens a worker remembers, twice: newer and older ones; bounds its memory.
-_REMEMBERED = 300_000
+_REMEMBERED = 250_000
 #: Bytes of text that are encoded at once.
 _BYTES_AT_ONCE = 4 << 20
 
@@ -84,7 +84,7 @@ class _Coder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         # Joins run as written: rows of the left side pass through in their order.
         self.db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         merges = [
@@ -128,25 +128,29 @@ class _Coder:
             word, pos, ids = word[still_open], pos[still_open], ids[still_open]
         return out
 
-    def _pieces(self, stretch: str) -> list[bytes]:
+    def _pieces(self, stretch: str) -> list[str]:
         word = stretch.rstrip(".,")  # most stretches are a word, perhaps with a mark after it
         if word.removeprefix(" ").isalpha():
-            return [word.encode(), stretch[len(word) :].encode()] if len(word) < len(stretch) else [word.encode()]
-        return [p.encode() for p in self.split.findall(stretch)]
+            return [word, stretch[len(word) :]] if len(word) < len(stretch) else [word]
+        return self.split.findall(stretch)
 
     def learn(self, stretches: list[str]) -> None:
         """Encode new stretches of text, each a run of other characters with its leading blank, or of white space."""
+        known = self.known
         cut = [self._pieces(s) for s in stretches]
-        ids: dict[bytes, bytes] = {}
+        ids: dict[str, bytes] = {}
         todo = []
         for piece in {p for pieces in cut for p in pieces}:
-            if (rank := self.ranks.get(piece)) is None:
-                todo.append(piece)
-            else:
+            if (before := known.get(piece)) is not None:  # a piece is a stretch where nothing adjoins it
+                ids[piece] = before
+            elif (rank := self.ranks.get(piece.encode())) is not None:
                 ids[piece] = rank.to_bytes(4, "little")
+            else:
+                todo.append(piece)
         for i in range(0, len(todo), _PIECES_AT_ONCE):
-            ids.update(zip(todo[i : i + _PIECES_AT_ONCE], self.encode_pieces(todo[i : i + _PIECES_AT_ONCE])))
-        self.known.update(zip(stretches, (b"".join([ids[p] for p in pieces]) for pieces in cut)))
+            part = todo[i : i + _PIECES_AT_ONCE]
+            ids.update(zip(part, self.encode_pieces([p.encode() for p in part])))
+        known.update(zip(stretches, (ids[pieces[0]] if len(pieces) == 1 else b"".join([ids[p] for p in pieces]) for pieces in cut)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [_stretches(t or "") for t in texts]
@@ -170,7 +174,7 @@ class _Coder:
         starts = np.flatnonzero(begins)
         data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
         runs = [data[a:b] for a, b in zip(edges, edges[1:])]
-        if len(self.decoded) > _REMEMBERED:
+        if len(self.decoded) > _REMEMBERED // 2:
             self.decoded.clear()
         known = self.decoded
         if new := [r for r in set(runs) if r not in known]:
