@@ -393,7 +393,8 @@ def control_totals_from_detail(events: DataFrame, groups: DataFrame, detail: Dat
         F.sum("value").alias("_final"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    residual = F.when(F.col("_rough").isNotNull(), F.col("_v") - F.col("_rough"))
+    missing = F.col("_v") - F.col("_rough")
+    residual = F.when(missing != 0, missing)
     stages = (
         events.select(
             F.lit("in_event").alias("_stage"),

@@ -10,11 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def _arrow_schema(schema: StructType | str) -> pa.Schema:
+    return to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
+
+
 def flat_map_rows(
     df: DataFrame,
     fn: Callable[[dict, Any], Iterable[dict]],
@@ -27,28 +32,32 @@ def flat_map_rows(
     """
     spark = df.sparkSession
     shared_var = spark.sparkContext.broadcast(shared)
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    out_schema = _arrow_schema(schema)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = shared_var.value
         for batch in batches:
-            out = [row for record in batch.to_dict("records") for row in fn(record, lookup)]
-            yield pd.DataFrame(out, columns=names)
+            out = [row for record in batch.to_pylist() for row in fn(record, lookup)]
+            yield pa.RecordBatch.from_pylist(out, schema=out_schema)
 
-    return df.mapInPandas(apply, schema=out_schema)
+    return df.mapInArrow(apply, schema=schema)
 
 
 def flat_map_groups(
     df: DataFrame,
     keys: list[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[list[dict]], Iterable[dict]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Turn each whole group (one pandas frame per key) into zero or more output rows.
+    """Turn each whole group (a list of rows as dicts) into zero or more output rows (dicts).
 
     Every row of a group is handed to one call, so a group must fit one task's
     memory; for unbounded groups stream the group instead (see the per-group
     allocation for an example).
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema=schema)
+    out_schema = _arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(fn(group.to_pylist())), schema=out_schema)
+
+    return df.groupBy(*keys).applyInArrow(apply, schema=schema)

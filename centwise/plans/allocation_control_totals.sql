@@ -42,7 +42,7 @@ WITH ev AS (
 ),
 residuals AS (
     SELECT sum(CAST(CAST(residual AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2))) AS residual_total
-    FROM per_group WHERE shares > 0 AND residual IS NOT NULL
+    FROM per_group WHERE shares > 0 AND residual <> 0
 )
 SELECT (SELECT count(*) FROM weighted_events) AS input_events,
        CAST((SELECT sum(total_value) FROM value_groups) AS DECIMAL(38,2)) AS input_groups_total,

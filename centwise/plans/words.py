@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centwise.operators import words as w
 from centwise.session import fresh_path
-from centwise.sources.tables import read_table
+from centwise.sources.tables import read_table, table_path
 from centwise.streaming import lines as stream
 
 
@@ -39,7 +39,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream.stream_lines(spark, tables_dir, file_glob="text_lines.parquet")
+    # A pattern, so that the stream takes the table whether it is one file or a folder of files.
+    return stream.stream_lines(spark, table_path(tables_dir, "text_lines").replace("parquet", "parque[t]"))
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

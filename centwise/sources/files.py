@@ -28,7 +28,8 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # Unquoted empty fields are null. Text never equals this value, so quoted empty text stays text.
+    "nullValue": "\x00",
     "emptyValue": "",
     "multiLine": "true",
     "mode": "PERMISSIVE",
@@ -65,11 +66,10 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def export_sorted_single_file(df: DataFrame, path: str, order: list[Column], file_format: str = "parquet") -> None:
     """Write ``df`` sorted by ``order`` as exactly one data file.
 
-    The sort runs distributed (range partitioning); the sorted partitions are then
-    concatenated in order by a single writer task without another sort or
-    shuffle, so the one file holds the rows in sorted order.
+    All rows go to one task, which sorts them and writes the file, so their order
+    does not depend on where partitions are read first.
     """
-    writer = df.orderBy(*order).coalesce(1).write.mode("errorifexists").format(file_format)
+    writer = df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").format(file_format)
     if file_format == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.save(path)
@@ -82,7 +82,7 @@ def format_round_trip(df: DataFrame, file_format: str, path: str, order: list[Co
     """
     spark = df.sparkSession
     if file_format == "delta":
-        write_delta(df.orderBy(*order).coalesce(1), path)
+        write_delta(df.repartition(1).sortWithinPartitions(*order), path)
         return read_delta(spark, path)
     export_sorted_single_file(df, path, order, file_format)
     if file_format == "csv":

@@ -216,3 +216,15 @@ def test_per_group_method_in_another_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == expected
+
+
+def test_residual_total_is_null_when_every_group_balances(spark):
+    events, groups = one_group(spark, "10.00", [1, 1])
+    assert alloc.control_totals(events, groups).first()["residual_total"] is None
+
+
+@pytest.mark.parametrize("name", ["allocated_value_by_day", "distinct_groups_with_events", "group_events"])
+def test_rows_of_event_reports(spark, sf001, name):
+    from centwise.plans import allocation as jobs
+
+    assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, name)

@@ -40,8 +40,8 @@ def test_row_function_with_shared_lookup_matches_columns(spark, sf001):
 def test_group_function_sees_whole_groups(spark, sf001):
     events = read_table(spark, sf001, "weighted_events").where(F.col("group_no").isNotNull())
 
-    def summarise(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"group_no": [group["group_no"].iloc[0]], "rows": [len(group)]})
+    def summarise(group: list[dict]) -> list[dict]:
+        return [{"group_no": group[0]["group_no"], "rows": len(group)}]
 
     got = flat_map_groups(events, ["group_no"], summarise, "group_no bigint, rows bigint")
     want = events.groupBy("group_no").agg(F.count(F.lit(1)).alias("rows"))
@@ -70,3 +70,12 @@ def test_row_function_keeps_instants_in_any_session_time_zone(spark, sf0001):
         assert echoed.exceptAll(original).count() == 0 and original.exceptAll(echoed).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_large_integers_beside_nulls_stay_exact(spark):
+    rows = [(1, 1152921504606846977), (1, None), (2, 9007199254740993)]
+    given = spark.createDataFrame(rows, "k bigint, n bigint")
+    by_rows = flat_map_rows(given, lambda row, _: [row], "k bigint, n bigint")
+    by_groups = flat_map_groups(given, ["k"], lambda group: group, "k bigint, n bigint")
+    assert sorted(map(tuple, by_rows.collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, by_groups.collect()), key=str) == sorted(rows, key=str)

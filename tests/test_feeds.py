@@ -105,3 +105,14 @@ def test_allocation_job_on_csv(spark, sf001, feed_files):
     assert (totals.rough_total or 0) + (totals.residual_total or 0) == (totals.allocated_total or 0)
     with pytest.raises(Exception):
         jobs.allocation_job_from_csv(spark, group_csv, event_csv, out_dir)
+
+
+def test_times_with_a_line_break_and_extreme_exponents(spark):
+    from pyspark.sql import functions as F
+
+    from centwise.functions.parse import parse_decimal, parse_timestamp
+
+    # Made up for the test: values that damaged feeds could hold.
+    rows = spark.createDataFrame([("2026-04-03T01:02:03Z\n",), ("1e-20000000",), ("1e20000000",), ("0e99999999999999999999",), ("2.5e1",)], "t string")
+    got = [tuple(r) for r in rows.select(parse_timestamp(F.col("t")).isNull(), parse_decimal(F.col("t"), 16, 4).cast("double")).collect()]
+    assert got == [(True, None), (True, 0.0), (True, None), (True, 0.0), (True, 25.0)]

@@ -61,12 +61,17 @@ def test_csv_round_trip_keeps_text(spark, tricky):
     assert stored_order == [a for a, _ in sorted(TRICKY, key=lambda x: (-x[1], x[0].encode("utf-8")))]
 
 
-def test_csv_reads_empty_text_as_null(spark):
-    # Nulls are written as empty fields, and Spark's reader also returns a quoted
-    # empty string as null, so the two are not told apart in CSV.
+def test_csv_keeps_empty_text_and_null_apart(spark):
     path = fresh_path(spark, "rt-empty")
     files.write_csv(spark.createDataFrame([("", 1), (None, 2)], LANGUAGES_SCHEMA), path)
-    assert sorted(r.num_users for r in files.read_csv_text(spark, path).where("language is null").collect()) == ["1", "2"]
+    assert sorted((r.num_users, r.language) for r in files.read_csv_text(spark, path).collect()) == [("1", ""), ("2", None)]
+
+
+def test_single_file_is_sorted_by_its_writer(spark, tricky, tmp_path):
+    files.export_sorted_single_file(tricky.repartition(4), str(tmp_path / "one"), [F.col("num_users").desc(), F.col("language")])
+    assert len(list((tmp_path / "one").glob("part-*"))) == 1
+    stored = [r.num_users for r in spark.read.parquet(str(tmp_path / "one")).collect()]
+    assert stored == sorted(stored, reverse=True)
 
 
 def test_single_file_keeps_sorted_order(spark, sf001):

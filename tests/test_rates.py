@@ -13,14 +13,14 @@ from centwise.sources.tables import EMPLOYEES_SCHEMA, RATES_SCHEMA, read_table
 from tests.conftest import table_dirs
 from tests.sqlcheck import assert_matches_sql, plan_text
 
-# People, departments and pay made up for the test.
+# Names made up for the test.
 EMPLOYEES = [
-    (1, "John Doe", "sales", 100000.00),
-    (2, "Pete Johnson", "maintenance", 50000.00),
-    (3, "George Peters", "management", 75000.00),
-    (4, "Jim Davis", "engineering", 150000.00),
-    (5, "Dave Smith", "engineering", 120000.00),
-    (6, "Cathy Smith", "secretarial", 50000.00),
+    (1, "Ilse Marok", "sales", 100000.00),
+    (2, "Tavi Brenn", "maintenance", 50000.00),
+    (3, "Noor Aldane", "management", 75000.00),
+    (4, "Runa Telk", "engineering", 150000.00),
+    (5, "Osei Varga", "engineering", 120000.00),
+    (6, "Mira Solvay", "secretarial", 50000.00),
 ]
 RATES = [
     ("sales", Decimal("10.00")),

@@ -104,3 +104,14 @@ def test_batch_sink_applies_each_batch_once(spark):
     rows = sorted((r.word, r["count"], r._batch) for r in stream.committed_rows(spark, out).collect())
     assert rows == [("a", 1, 0), ("b", 2, 1)]
     assert [(r.word, r["count"]) for r in stream.latest_snapshot(spark, out).collect()] == [("b", 2)]
+
+
+def test_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path):
+    from centwise.plans import words as jobs
+    from centwise.sources.tables import read_table
+
+    read_table(spark, sf0001, "text_lines").repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
+    for job in (jobs.word_count_stream, jobs.word_count_hourly, jobs.stream_lines_archive):
+        one, several = job(spark, sf0001), job(spark, str(tmp_path))
+        assert one.count() == several.count() > 0
+        assert one.exceptAll(several).count() == 0
