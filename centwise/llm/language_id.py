@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 #: No language: the text has no letters.
 UNDETERMINED = "und"
 _BLOCK = 4096
+#: Lower levels miss the short matches that tell languages apart.
+_LEVEL = 7
 
 
-def language_examples(documents: DataFrame, *, texts: int = 300, characters: int = 400) -> dict[str, bytes]:
+def language_examples(documents: DataFrame, *, texts: int = 1000, characters: int = 400) -> dict[str, bytes]:
     """A dictionary for each language of documents (doc_id, text, lang): the starts of about `texts` random texts.
 
     The sample is bounded by texts * characters for each language and drawn by hashes of
@@ -35,7 +37,7 @@ def language_examples(documents: DataFrame, *, texts: int = 300, characters: int
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     rows = drawn.select("lang", "doc_id", F.substring("text", 1, characters).alias("text")).collect()
     rows.sort(key=lambda r: (r.lang, r.doc_id is None, r.doc_id or 0, r.text))
-    return {lang: "\n".join(r.text for r in rows if r.lang == lang).encode() for lang in sorted(shares)}
+    return {lang: "\n".join(r.text.lower() for r in rows if r.lang == lang).encode() for lang in sorted(shares)}
 
 
 class _Compressor:
@@ -44,8 +46,8 @@ class _Compressor:
         self.by_language = []
         for lang in self.languages:
             data = zstandard.ZstdCompressionDict(examples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=1)
-            self.by_language.append(zstandard.ZstdCompressor(dict_data=data, write_content_size=False))
+            data.precompute_compress(level=_LEVEL)
+            self.by_language.append(zstandard.ZstdCompressor(level=_LEVEL, dict_data=data, write_content_size=False))
 
     def sizes(self, text: bytes) -> np.ndarray:
         blocks = [text[i : i + _BLOCK] for i in range(0, len(text), _BLOCK)]
@@ -62,7 +64,7 @@ def _identify(examples: dict[str, bytes], min_margin: float):
                 if not compressor.languages or not any(map(str.isalpha, text)):
                     found.append((UNDETERMINED, 0.0, False))
                     continue
-                sizes = compressor.sizes(text.encode())
+                sizes = compressor.sizes(text.lower().encode())
                 best = int(sizes.argmin())
                 others = np.delete(sizes, best)
                 margin = (others.min() - sizes[best]) / sizes[best] if len(others) else 1.0
