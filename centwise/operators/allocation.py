@@ -582,3 +582,21 @@ def allocated_value_by_day(allocated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.sum("value").cast("decimal(38,2)").alias("value_total"),
     )
+
+
+def allocation_changes(events: DataFrame, groups: DataFrame, cutoff: str, *, groups_bound: int | None = None) -> DataFrame:
+    """What the allocation of all events adds to, or changes in, that of the events before ``cutoff``.
+
+    ``cutoff`` is a time with its offset, like ``2026-04-14T00:00:00Z``. Rows are 'new'
+    (no time, or not before the cutoff) or 'changed' (another value, since others joined
+    the group). Only groups with new events are allocated again.
+    """
+    bound = _broadcast_bound(groups, groups_bound)
+    is_earlier = F.coalesce(F.col("event_time") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    touched = groups.join(events.where(~is_earlier).select("group_no").distinct(), "group_no", "left_semi")
+    earlier = allocate(events.where(is_earlier), touched, groups_bound=bound)
+    both = allocate(events, touched, groups_bound=bound).join(
+        earlier.select("id", F.col("value").alias("earlier_value")), "id", "left"
+    )
+    kind = F.when(~is_earlier, "new").when(~F.col("value").eqNullSafe(F.col("earlier_value")), "changed")
+    return both.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(*EVENT_COLUMNS, "earlier_value", "value", "kind")

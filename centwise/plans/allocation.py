@@ -195,3 +195,9 @@ def allocation_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residual_sign_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, groups, bound = _inputs(spark, tables_dir)
     return alloc.residual_sign_flips(events, groups, groups_bound=bound)
+
+
+def allocation_changes(spark: SparkSession, tables_dir: str, cutoff: str = "2026-04-14T00:00:00Z") -> DataFrame:
+    """New and changed rows for a copy of the allocation made from the events before ``cutoff``."""
+    events, groups, bound = _inputs(spark, tables_dir)
+    return alloc.allocation_changes(events, groups, cutoff, groups_bound=bound)

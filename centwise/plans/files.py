@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from centwise.functions.timefmt import iso_utc_text
 from centwise.session import fresh_path
 from centwise.sources import files
-from centwise.sources.tables import LANGUAGES_SCHEMA, SCHEMAS, read_table
+from centwise.sources.tables import LANGUAGES_SCHEMA, read_table
+
+COUNTED_TABLES = (
+    "weighted_events", "value_groups", "group_feed_raw", "event_feed_raw", "employees", "dept_rates", "text_lines", "languages"
+)
 
 
 def language_order() -> list[Column]:
@@ -17,17 +21,15 @@ def language_order() -> list[Column]:
 
 
 def sql_over_views(spark: SparkSession, query: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Register each frame as a temporary view under its name and run ``query`` over them."""
-    for name, frame in views.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Run ``query``, in which ``{name}`` stands for the frame of that name; the session's own views stay as they are."""
+    return spark.sql(query, **views)
 
 
 def languages_by_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The languages table through SQL over a named view, by user count descending."""
+    """The languages table through SQL over a named frame, by user count descending."""
     languages = read_table(spark, tables_dir, "languages")
     return sql_over_views(
-        spark, "SELECT language, num_users FROM languages ORDER BY num_users DESC", {"languages": languages}
+        spark, "SELECT language, num_users FROM {languages} ORDER BY num_users DESC", {"languages": languages}
     )
 
 
@@ -109,7 +111,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
-        for name in SCHEMAS
+        for name in COUNTED_TABLES
     ]
     result = counts[0]
     for part in counts[1:]:

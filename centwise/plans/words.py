@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from centwise.operators import words as w
 from centwise.session import fresh_path
-from centwise.sources.tables import read_table, table_path
+from centwise.sources.tables import SCHEMAS, read_table, table_path
 from centwise.streaming import lines as stream
 
 
@@ -38,9 +38,10 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.approx_top_words(_lines(spark, tables_dir), 100)
 
 
-def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _line_stream(spark: SparkSession, tables_dir: str, table: str = "text_lines") -> DataFrame:
     # A pattern, so that the stream takes the table whether it is one file or a folder of files.
-    return stream.stream_lines(spark, table_path(tables_dir, "text_lines").replace("parquet", "parque[t]"))
+    path = table_path(tables_dir, table).removesuffix("t") + "[t]"
+    return stream.stream_lines(spark, path, schema=SCHEMAS[table])
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,11 @@ def stream_lines_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream.start_archive(_line_stream(spark, tables_dir), f"{work}/lines", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/lines")
+
+
+def word_count_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the word count of each delivered file until caught up; return its last counts."""
+    work = fresh_path(spark, "word-count-by-file")
+    lines = _line_stream(spark, tables_dir, "delivered_lines")
+    stream.start_word_count_by(lines, "source_file", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return stream.word_count_by_result(spark, "source_file", f"{work}/out")

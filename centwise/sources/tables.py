@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -42,6 +44,14 @@ EMPLOYEES_SCHEMA = _schema(
 RATES_SCHEMA = _schema(("dept", StringType()), ("rate_pct", RATE))
 TEXT_LINES_SCHEMA = _schema(("line_id", LongType()), ("arrived_at", TimestampType()), ("value", StringType()))
 LANGUAGES_SCHEMA = _schema(("language", StringType()), ("num_users", LongType()))
+DELIVERED_LINES_SCHEMA = _schema(
+    ("line_id", LongType()), ("delivered_on", DateType()), ("source_file", StringType()), ("value", StringType())
+)
+# Only the columns that the jobs read.
+ORDERS_SCHEMA = _schema(("o_orderkey", LongType()), ("o_totalprice", DoubleType()))
+ORDER_LINES_SCHEMA = _schema(
+    ("l_orderkey", LongType()), ("l_suppkey", LongType()), ("l_linenumber", IntegerType()), ("l_extendedprice", DoubleType())
+)
 
 SCHEMAS: dict[str, StructType] = {
     "weighted_events": EVENTS_SCHEMA,
@@ -52,6 +62,9 @@ SCHEMAS: dict[str, StructType] = {
     "dept_rates": RATES_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "languages": LANGUAGES_SCHEMA,
+    "delivered_lines": DELIVERED_LINES_SCHEMA,
+    "orders": ORDERS_SCHEMA,
+    "lineitem": ORDER_LINES_SCHEMA,
 }
 
 

@@ -14,9 +14,10 @@ that was interrupted and re-run after a restart is never seen twice or half.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -28,6 +29,9 @@ from centwise.sources.tables import TEXT_LINES_SCHEMA
 # exactly an hour late on the right side of the watermark.
 HOURLY_LATENESS = "61 minutes"
 
+# So many outputs of updates are merged into one. Fixed, since readers rely on it.
+MERGED_BATCHES = 20
+
 
 def stream_lines(
     spark: SparkSession,
@@ -63,62 +67,110 @@ def stream_lines(
     return reader.load(path)
 
 
-def _commit_markers(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame | None:
-    """Commit markers (batch_id, path), all or one batch's; None when there are none."""
-    folder = f"{out_dir}/commits" if batch_id is None else f"{out_dir}/commits/{batch_id:020d}-*"
+_OUTPUT = "batch_id bigint, span bigint, path string"
+
+
+def _outputs(spark: SparkSession, out_dir: str, batch_ids: Iterable[int]) -> list[Row]:
+    """What these batches committed: (batch_id, span, path). Empty if one of them is not committed."""
     try:
-        return spark.read.option("recursiveFileLookup", "true").parquet(folder)
+        return spark.read.schema(_OUTPUT).parquet(*[f"{out_dir}/commits/{b:020d}" for b in batch_ids]).collect()
     except AnalysisException as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return None
+        if "PATH_NOT_FOUND" in str(missing):
+            return []
         raise
 
 
-def _committed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(batch_id, path) of every committed batch, one path per batch; None before the first commit."""
-    markers = _commit_markers(spark, out_dir)
-    return None if markers is None else markers.groupBy("batch_id").agg(F.min("path").alias("path"))
+def _newest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The row of the latest batch for each key."""
+    values = [c for c in rows.columns if c not in (*keys, "_batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"), F.max("_batch").alias("_batch"))
+    return newest.select(*keys, "_row.*", "_batch")
 
 
-def idempotent_batch_sink(out_dir: str):
+def idempotent_batch_sink(out_dir: str, keys: tuple[str, ...] = ()):
     """A foreachBatch function writing each batch once, then recording its commit.
 
     Every attempt writes to a folder of its own and commits by writing a small
-    marker; a batch re-run after a failure or restart is skipped once a marker for
-    it exists, and an attempt that died half-way is never read.
+    marker; a batch re-run after a failure or restart is skipped once its marker
+    exists, and an attempt that died half-way is never read.
+
+    ``keys`` are for batches of updates, where a key's latest row replaces its
+    earlier ones. Every MERGED_BATCHES batches their updates are merged into one
+    output, every MERGED_BATCHES of these into a larger one, and so on, so that
+    readers open few outputs however long the stream has run.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Only this batch's markers are read, so the check costs the same in a long-lived stream.
-        markers = _commit_markers(spark, out_dir, batch_id)
-        if markers is not None and markers.limit(1).count() > 0:
+        if _outputs(spark, out_dir, [batch_id]):
             return
-        attempt = f"{batch_id:020d}-{uuid.uuid4().hex}"
-        target = f"{out_dir}/batches/{attempt}"
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(target)
-        marker = spark.createDataFrame([(batch_id, target)], "batch_id bigint, path string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/commits/{attempt}")
+        path = f"{out_dir}/batches/{batch_id:020d}-{uuid.uuid4().hex}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+        outputs = [(batch_id, 1, path)]
+        span = 1
+        while keys and (batch_id + 1) % (span * MERGED_BATCHES) == 0:
+            before = _outputs(spark, out_dir, [batch_id - span * i for i in range(1, MERGED_BATCHES)])
+            parts = [outputs[-1][2], *(o.path for o in before if o.span == span)]
+            span *= MERGED_BATCHES
+            _newest(spark.read.parquet(*parts), keys).write.mode("errorifexists").parquet(f"{path}-{span}")
+            outputs.append((batch_id, span, f"{path}-{span}"))
+        # An attempt that died while committing may have left the folder without a marker.
+        spark.createDataFrame(outputs, _OUTPUT).coalesce(1).write.mode("append").parquet(f"{out_dir}/commits/{batch_id:020d}")
 
     return write_batch
 
 
-def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows of committed batches, with their batch id in ``_batch``."""
-    committed = _committed_batches(spark, out_dir)
-    paths = [] if committed is None else [r.path for r in committed.select("path").collect()]
-    if not paths:
+def latest_batch(spark: SparkSession, out_dir: str) -> int:
+    """The last committed batch. Batches are numbered from 0 without gaps, so a few look-ups find it."""
+    after = 1
+    while _outputs(spark, out_dir, [after - 1]):
+        after *= 2
+    if after == 1:
         raise RuntimeError(f"no committed batch under {out_dir}")
-    return spark.read.parquet(*paths)
+    last, after = after // 2 - 1, after - 1
+    while after - last > 1:
+        middle = (last + after) // 2
+        if _outputs(spark, out_dir, [middle]):
+            last = middle
+        else:
+            after = middle
+    return last
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows of the most recent committed batch (for complete-mode outputs)."""
-    committed = _committed_batches(spark, out_dir)
-    latest = [] if committed is None else committed.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not latest:
-        raise RuntimeError(f"no committed batch under {out_dir}")
-    return spark.read.parquet(latest[0].path).drop("_batch")
+def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of all committed batches, with their batch id in ``_batch``."""
+    outputs = _outputs(spark, out_dir, range(latest_batch(spark, out_dir) + 1))
+    return spark.read.parquet(*[o.path for o in outputs if o.span == 1])
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """The latest committed row of each key, for a sink that was given these keys."""
+    n = latest_batch(spark, out_dir) + 1
+    spans = {}
+    while n:
+        span = 1
+        while n % (span * MERGED_BATCHES) == 0:
+            span *= MERGED_BATCHES
+        spans[n - 1] = span
+        n -= span
+    outputs = _outputs(spark, out_dir, spans)
+    return _newest(spark.read.parquet(*[o.path for o in outputs if o.span == spans[o.batch_id]]), keys).drop("_batch")
+
+
+def snapshot(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The rows that one committed batch wrote (for complete-mode outputs), by default the latest."""
+    outputs = _outputs(spark, out_dir, [latest_batch(spark, out_dir) if batch_id is None else batch_id])
+    if not outputs:
+        raise RuntimeError(f"batch {batch_id} is not committed under {out_dir}")
+    return spark.read.parquet(outputs[0].path).drop("_batch")
+
+
+def _started(counts: DataFrame, mode: str, sink, checkpoint_dir: str, available_now: bool, query_name: str | None = None) -> StreamingQuery:
+    writer = counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_running_word_count(
@@ -139,20 +191,30 @@ def start_running_word_count(
     counts = word_counts(lines, text_col)
     if ranked:
         counts = counts.orderBy(*ranking())
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(idempotent_batch_sink(out_dir))
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _started(counts, "complete", idempotent_batch_sink(out_dir), checkpoint_dir, available_now, query_name)
+
+
+def running_word_count_result(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The ranking as it stood after one batch, by default the latest: (word, count) by count descending, then word."""
+    return snapshot(spark, out_dir, batch_id).select("word", "count").orderBy(*ranking())
 
 
-def running_word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted ranking: (word, count) by count descending, then word."""
-    return latest_snapshot(spark, out_dir).select("word", "count").orderBy(*ranking())
+def running_word_count_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rankings after every batch: (batch_id, word, count)."""
+    return committed_rows(spark, out_dir).select(F.col("_batch").alias("batch_id"), "word", "count")
+
+
+def start_word_count_by(
+    lines: DataFrame, by: str, out_dir: str, checkpoint_dir: str, *, text_col: str = "value", available_now: bool = True
+) -> StreamingQuery:
+    """Keep running word counts for each value of the column ``by``; each batch emits the counts it changed."""
+    counts = words(lines, text_col, keep=(by,)).groupBy(by, "word").count()
+    return _started(counts, "update", idempotent_batch_sink(out_dir, (by, "word")), checkpoint_dir, available_now)
+
+
+def word_count_by_result(spark: SparkSession, by: str, out_dir: str) -> DataFrame:
+    """The latest counts: (by, word, count)."""
+    return latest_rows(spark, out_dir, (by, "word"))
 
 
 def start_hourly_word_count(
@@ -178,21 +240,12 @@ def start_hourly_word_count(
         .count()
         .select(F.col("window.start").alias("window_start"), "word", "count")
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(idempotent_batch_sink(out_dir))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _started(counts, "update", idempotent_batch_sink(out_dir, ("window_start", "word")), checkpoint_dir, available_now)
 
 
 def hourly_word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final (window_start, word, count): the most recently emitted count of each key."""
-    rows = committed_rows(spark, out_dir)
-    return rows.groupBy("window_start", "word").agg(
-        F.max_by("count", "_batch").alias("count")
-    )
+    return latest_rows(spark, out_dir, ("window_start", "word"))
 
 
 def start_archive(

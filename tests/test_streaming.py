@@ -103,7 +103,7 @@ def test_batch_sink_applies_each_batch_once(spark):
     sink(spark.createDataFrame([("b", 2)], "word string, count bigint"), 1)
     rows = sorted((r.word, r["count"], r._batch) for r in stream.committed_rows(spark, out).collect())
     assert rows == [("a", 1, 0), ("b", 2, 1)]
-    assert [(r.word, r["count"]) for r in stream.latest_snapshot(spark, out).collect()] == [("b", 2)]
+    assert [(r.word, r["count"]) for r in stream.snapshot(spark, out).collect()] == [("b", 2)]
 
 
 def test_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path):
@@ -115,3 +115,27 @@ def test_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path)
         one, several = job(spark, sf0001), job(spark, str(tmp_path))
         assert one.count() == several.count() > 0
         assert one.exceptAll(several).count() == 0
+
+
+def test_merged_updates_give_the_latest_row_of_each_key(spark, monkeypatch):
+    monkeypatch.setattr(stream, "MERGED_BATCHES", 2)
+    out = fresh_path(spark, "merged")
+    sink = stream.idempotent_batch_sink(out, ("word",))
+    latest = {}
+    for batch in range(7):
+        rows = [("every", batch), (f"only {batch}", batch), (None, batch)] if batch != 4 else []
+        latest |= dict(rows)
+        sink(spark.createDataFrame(rows, "word string, count bigint"), batch)
+        assert stream.latest_batch(spark, out) == batch
+        assert dict(map(tuple, stream.latest_rows(spark, out, ("word",)).collect())) == latest
+    assert stream.committed_rows(spark, out).count() == 18
+
+
+def test_any_batch_of_the_ranking_can_be_read_again(spark):
+    folder, work = fresh_path(spark, "history-in"), fresh_path(spark, "history-work")
+    for i, line in enumerate(["b a b", "a a", None]):
+        add_file(spark, folder, [(i, T0, line)])
+        run_count(spark, folder, work)
+    after = [ranking(stream.running_word_count_result(spark, f"{work}/out", batch)) for batch in range(3)]
+    assert after == [[("b", 2), ("a", 1)], [("a", 3), ("b", 2)], [("a", 3), ("b", 2)]]
+    assert stream.running_word_count_history(spark, f"{work}/out").count() == 6
