@@ -1,14 +1,13 @@
 """The allocation computed by one call per group over the group's ordered event list.
 
 Each group is handed whole to one Python call (``groupBy(...).applyInArrow``),
-with its events ordered by event_time (null first) then id. The call streams the
+with its events ordered by event_time (null first), id and weight. The call streams the
 group as Arrow batches and holds back only the current residual-taking candidate,
 so even the hottest group is processed in bounded memory: every other row is
 emitted as soon as its batch is done, and the candidate is emitted last, with the
 group's rounding error added.
 
-Shares are computed with Python integers (cents times ten-thousandths of weight),
-so the result is exact and equals the column-expression method row for row. The
+Shares are computed with whole numbers (cents times ten-thousandths of weight), so the result is exact and equals the column-expression method row for row. The
 group's weight sum is an aggregate Spark computes beforehand with map-side
 combining and attaches to every row; it is needed before the first share.
 """
@@ -52,19 +51,10 @@ def share_cents(numer: int, denom: int, half_even: bool) -> int | None:
     return -q if (numer < 0) != (denom < 0) else q
 
 
-def _rank_key(share: int, event_time: int | None, event_id: int | None, weight: int | None) -> tuple:
-    """Residual ranking: larger |share| first, then time, id and weight ascending, nulls first."""
-
-    def nulls_first(v: int | None) -> tuple:
-        return (0, 0) if v is None else (1, v)
-
-    return (-abs(share), nulls_first(event_time), nulls_first(event_id), nulls_first(weight))
-
-
 _UTC_MICROS = pa.timestamp("us", tz="UTC")
 
 
-def _batch_with_values(batch: pa.RecordBatch, cents: list[int | None]) -> pa.RecordBatch:
+def _batch_with_values(batch: pa.RecordBatch, cents: pa.Array) -> pa.RecordBatch:
     """The batch's event columns plus ``value_cents``.
 
     Timestamps arrive labelled with the session time zone and must leave labelled
@@ -73,7 +63,7 @@ def _batch_with_values(batch: pa.RecordBatch, cents: list[int | None]) -> pa.Rec
     columns = [batch.column(c) for c in EVENT_COLUMNS]
     columns[EVENT_COLUMNS.index("event_time")] = columns[EVENT_COLUMNS.index("event_time")].cast(_UTC_MICROS)
     return pa.RecordBatch.from_arrays(
-        columns + [pa.array(cents, type=pa.int64())],
+        columns + [cents],
         names=[*EVENT_COLUMNS, "value_cents"],
     )
 
@@ -87,12 +77,11 @@ def _optional_int(text: str | None) -> int | None:
 _INT64_PRODUCT_BOUND = 2**61
 
 
-def _batch_shares(total: int, denom: int, weights: pa.Array, half_even: bool) -> list[int | None]:
-    """Rounded shares of one batch, vectorised in int64 when the magnitudes allow."""
-    valid = ~np.asarray(weights.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+def _batch_shares(total: int, denom: int, weights: pa.Array, half_even: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rounded shares of one batch, and which rows have one; in 64-bit integers when the magnitudes allow."""
+    valid = weights.is_valid().to_numpy(zero_copy_only=False)
     w = weights.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    biggest = int(np.abs(w).max()) if len(w) else 0
-    if abs(total) * biggest < _INT64_PRODUCT_BOUND and abs(denom) < _INT64_PRODUCT_BOUND:
+    if abs(total) * int(np.abs(w).max()) < _INT64_PRODUCT_BOUND and abs(denom) < _INT64_PRODUCT_BOUND:
         n = w * np.int64(total)
         an = np.abs(n)
         ad = np.int64(abs(denom))
@@ -101,40 +90,26 @@ def _batch_shares(total: int, denom: int, weights: pa.Array, half_even: bool) ->
             q = q + ((2 * rem > ad) | ((2 * rem == ad) & (q % 2 == 1)))
         else:
             q = (2 * an + ad) // (2 * ad)
-        negative = (n < 0) != (denom < 0)
-        shares = np.where(negative, -q, q)
-        fits = q <= MAX_CENTS
-        keep = valid & fits
-        return [int(v) if k else None for v, k in zip(shares.tolist(), keep.tolist())]
-    return [share_cents(total * int(x), denom, half_even) if ok else None for x, ok in zip(w.tolist(), valid.tolist())]
-
-
-def _best_candidate(shares: list[int | None], batch: pa.RecordBatch) -> tuple[int | None, tuple | None]:
-    """Index and rank key of the batch's residual candidate (largest |share|, then time, id, weight)."""
-    magnitudes = [abs(s) for s in shares if s is not None]
-    if not magnitudes:
-        return None, None
-    top = max(magnitudes)
-    tied = [i for i, s in enumerate(shares) if s is not None and abs(s) == top]
-    times = batch.column("event_time").cast(pa.int64())
-    ids = batch.column("id")
-    weights = batch.column("_w")
-    best = None
-    best_key = None
-    for i in tied:
-        key = _rank_key(shares[i], times[i].as_py(), ids[i].as_py(), weights[i].as_py())
-        if best_key is None or key < best_key:
-            best, best_key = i, key
-    return best, best_key
+        return np.where((n < 0) != (denom < 0), -q, q), valid & (q <= MAX_CENTS)
+    exact = [share_cents(total * x, denom, half_even) if ok else None for x, ok in zip(w.tolist(), valid.tolist())]
+    return np.array([s or 0 for s in exact], np.int64), np.array([s is not None for s in exact])
+
+
+def _exact_sum(values: np.ndarray) -> int:
+    """The sum of 64-bit integers, which may be larger than they are."""
+    high, low = np.divmod(values, 10**8)
+    return int(high.sum()) * 10**8 + int(low.sum())
 
 
 def allocate_group_stream(batches: Iterator[pa.RecordBatch], half_even: bool) -> Iterator[pa.RecordBatch]:
-    """Allocate one group, streamed batch by batch; yields the group's rows with ``value_cents``."""
-    held: tuple[tuple, pa.RecordBatch, int] | None = None
-    total = None
-    denom = None
-    share_sum = 0
-    any_share = False
+    """Allocate one group, streamed batch by batch; yields the group's rows with ``value_cents``.
+
+    Rows come in the order in which they take the rounding error if their shares are
+    equally large, so the first of the largest shares takes it.
+    """
+    held: pa.RecordBatch | None = None
+    held_share = share_sum = 0
+    total = denom = None
     first = True
     for batch in batches:
         if batch.num_rows == 0:
@@ -144,30 +119,22 @@ def allocate_group_stream(batches: Iterator[pa.RecordBatch], half_even: bool) ->
             denom = _optional_int(batch.column("_d")[0].as_py())
             first = False
         if total is None or not denom:
-            shares = [None] * batch.num_rows
+            shares, has_share = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, bool)
         else:
-            shares = _batch_shares(total, denom, batch.column("_w"), half_even)
-        present = [s for s in shares if s is not None]
-        if present:
-            share_sum += sum(present)
-            any_share = True
-        best, best_key = _best_candidate(shares, batch)
-        keep = list(range(batch.num_rows))
-        if best is not None and (held is None or best_key < held[0]):
-            previous = held
-            held = (best_key, batch.slice(best, 1), shares[best])
-            keep.pop(best)
-            if previous is not None:
-                yield _batch_with_values(previous[1], [previous[2]])
-        if keep:
-            yield _batch_with_values(batch.take(pa.array(keep, type=pa.int64())), [shares[i] for i in keep])
+            shares, has_share = _batch_shares(total, denom, batch.column("_w"), half_even)
+        share_sum += _exact_sum(shares[has_share])
+        largest = int(np.where(has_share, np.abs(shares), -1).argmax())
+        rest = np.arange(batch.num_rows)
+        if has_share[largest] and (held is None or abs(int(shares[largest])) > abs(held_share)):
+            if held is not None:
+                yield _batch_with_values(held, pa.array([held_share], pa.int64()))
+            held, held_share = batch.slice(largest, 1), int(shares[largest])
+            rest = np.delete(rest, largest)
+        if len(rest):
+            yield _batch_with_values(batch.take(pa.array(rest)), pa.array(shares[rest], pa.int64(), mask=~has_share[rest]))
     if held is not None:
-        value = held[2]
-        if any_share and total is not None:
-            value = held[2] + (total - share_sum)
-            if abs(value) > MAX_CENTS:
-                value = None
-        yield _batch_with_values(held[1], [value])
+        value = held_share + total - share_sum
+        yield _batch_with_values(held, pa.array([value if abs(value) <= MAX_CENTS else None], pa.int64()))
 
 
 def _ship_by_value() -> None:
@@ -226,7 +193,7 @@ def allocate_per_group(
 
     def allocate_bucket(part: DataFrame) -> DataFrame:
         ordered = part.repartition("group_no").sortWithinPartitions(
-            "group_no", F.asc_nulls_first("event_time"), F.asc_nulls_first("id")
+            "group_no", F.asc_nulls_first("event_time"), F.asc_nulls_first("id"), F.asc_nulls_first("weight")
         )
         return ordered.groupBy("group_no").applyInArrow(fn, schema=_OUTPUT_SCHEMA)
 

@@ -30,7 +30,8 @@ def load_event_feed(spark: SparkSession, event_csv: str) -> DataFrame:
 
 def feed_cast_failures(spark: SparkSession, group_csv: str, event_csv: str) -> DataFrame:
     return feeds.feed_failure_report(
-        feeds.read_group_feed_text(spark, group_csv), feeds.read_event_feed_text(spark, event_csv)
+        feeds.check_group_feed(feeds.read_group_feed_text(spark, group_csv)),
+        feeds.check_event_feed(feeds.read_event_feed_text(spark, event_csv)),
     )
 
 
@@ -44,10 +45,15 @@ class CsvAllocationOutputs:
 def allocation_job_from_csv(
     spark: SparkSession, group_csv: str, event_csv: str, out_dir: str, rounding: str = HALF_UP
 ) -> CsvAllocationOutputs:
-    """Read, type, allocate, report and store; fails if ``out_dir`` already holds results."""
-    groups = load_group_feed(spark, group_csv)
-    events = load_event_feed(spark, event_csv)
-    feed_cast_failures(spark, group_csv, event_csv).write.mode("errorifexists").parquet(f"{out_dir}/cast_failures")
+    """Read, type, allocate, report and store; fails if ``out_dir`` already holds results.
+
+    The files are read once; every later step uses the typed feeds stored in ``out_dir``.
+    """
+    feeds.check_group_feed(feeds.read_group_feed_text(spark, group_csv)).write.mode("errorifexists").parquet(f"{out_dir}/groups")
+    feeds.check_event_feed(feeds.read_event_feed_text(spark, event_csv)).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    checked_groups, checked_events = spark.read.parquet(f"{out_dir}/groups"), spark.read.parquet(f"{out_dir}/events")
+    groups, events = checked_groups.drop("unread"), checked_events.drop("unread")
+    feeds.feed_failure_report(checked_groups, checked_events).write.mode("errorifexists").parquet(f"{out_dir}/cast_failures")
     bound = groups.count()
     allocation = run_allocation_job(spark, events, groups, out_dir, rounding, bound)
     per_group = allocate_per_group(events, groups, rounding, groups_bound=bound)

@@ -2,7 +2,7 @@
 
 Each column is cast by name to its declared type with the strict text rules of
 :mod:`centwise.functions.parse`. Unreadable text becomes null and the row stays,
-and :func:`cast_failures` reports every value that did not survive the cast.
+and :func:`feed_failure_report` reports every value that did not survive the cast.
 """
 
 from __future__ import annotations
@@ -50,41 +50,33 @@ def read_event_feed_text(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_text(spark, path, EVENT_FEED_COLUMNS)
 
 
-def cast_failures(feeds: dict[str, tuple[DataFrame, dict]]) -> DataFrame:
-    """Per (table_name, column_name, raw_text): input rows whose non-null text typed to null.
-
-    ``feeds`` maps a table name to its raw text frame and its column typing rules.
-    Each feed is read once: its columns are unpivoted into (column, raw, failed)
-    entries in one projection, then failures are counted with map-side combining.
-    """
-    parts = []
-    for table, (raw, types) in feeds.items():
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.col(name).alias("raw_text"),
-                    (F.col(name).isNotNull() & rule(F.col(name)).isNull()).alias("failed"),
-                )
-                for name, rule in types.items()
-            ]
+def _checked(raw: DataFrame, types: dict) -> DataFrame:
+    """The typed columns, and in ``unread`` the (column_name, raw_text) of non-null text that typed to null."""
+    unread = [
+        F.when(
+            F.col(name).isNotNull() & rule(F.col(name)).isNull(),
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_text")),
         )
-        exploded = raw.select(F.lit(table).alias("table_name"), F.explode(entries).alias("_e"))
-        parts.append(
-            exploded.where(F.col("_e.failed")).select(
-                "table_name", F.col("_e.column_name").alias("column_name"), F.col("_e.raw_text").alias("raw_text")
-            )
-        )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("table_name", "column_name", "raw_text").agg(F.count(F.lit(1)).alias("rows"))
+        for name, rule in types.items()
+    ]
+    return raw.select(*[rule(F.col(name)).alias(name) for name, rule in types.items()], F.array_compact(F.array(*unread)).alias("unread"))
+
+
+def check_group_feed(raw: DataFrame) -> DataFrame:
+    """The typed group feed with the values that could not be read."""
+    return _checked(raw, GROUP_FEED_TYPES)
+
+
+def check_event_feed(raw: DataFrame) -> DataFrame:
+    """The typed event feed with the values that could not be read."""
+    return _checked(raw, EVENT_FEED_TYPES)
 
 
-def feed_failure_report(group_raw: DataFrame, event_raw: DataFrame) -> DataFrame:
-    return cast_failures(
-        {"group_feed_raw": (group_raw, GROUP_FEED_TYPES), "event_feed_raw": (event_raw, EVENT_FEED_TYPES)}
-    )
+def feed_failure_report(checked_groups: DataFrame, checked_events: DataFrame) -> DataFrame:
+    """Per (table_name, column_name, raw_text): input rows whose non-null text typed to null."""
+    tables = {"group_feed_raw": checked_groups, "event_feed_raw": checked_events}
+    failures = [df.select(F.lit(name).alias("table_name"), F.inline("unread")) for name, df in tables.items()]
+    return failures[0].unionByName(failures[1]).groupBy("table_name", "column_name", "raw_text").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def tag_source(df: DataFrame, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ field, and records may span lines.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_WRITE_OPTIONS = {
@@ -31,7 +32,6 @@ CSV_READ_OPTIONS = {
     # Unquoted empty fields are null. Text never equals this value, so quoted empty text stays text.
     "nullValue": "\x00",
     "emptyValue": "",
-    "multiLine": "true",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
@@ -42,9 +42,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def _csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """The options to read ``path`` with. Files are split over tasks, unless text in them holds line breaks.
+
+    A line on which quoted text goes on to the next has an odd number of quotes.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return CSV_READ_OPTIONS | {"multiLine": str(spans_lines).lower()}
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read CSV with a header; every column is text. ``columns`` fixes the expected header."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**_csv_options(spark, path))
     if columns is not None:
         schema = StructType.fromJson(
             {"type": "struct", "fields": [{"name": c, "type": "string", "nullable": True, "metadata": {}} for c in columns]}
@@ -55,7 +65,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a header against a declared schema (no inference); the header must match."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    return spark.read.options(**_csv_options(spark, path)).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -139,3 +139,12 @@ def test_sql_over_a_named_view(spark, sf001):
 
 def test_table_row_counts(spark, sf001):
     assert_matches_sql(jobs.table_row_counts(spark, sf001), sf001, "table_row_counts")
+
+
+def test_only_files_with_line_breaks_in_text_are_read_whole(spark, tricky):
+    spanning, plain = fresh_path(spark, "csv-spanning"), fresh_path(spark, "csv-plain")
+    files.write_csv(tricky, spanning)
+    files.write_csv(tricky.where(~F.col("language").contains("\n")), plain)
+    assert files._csv_options(spark, spanning)["multiLine"] == "true"
+    assert files._csv_options(spark, plain)["multiLine"] == "false"
+    assert sorted(r.language for r in files.read_csv_text(spark, plain).collect()) == sorted(a for a, _ in TRICKY if "\n" not in a)

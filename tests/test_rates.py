@@ -128,3 +128,18 @@ def test_significant_digits_match_decimal_context(spark):
     two_digits = Context(prec=2, rounding=ROUND_HALF_EVEN)
     want = [int(two_digits.create_decimal(c)) for c in cents]
     assert got == want
+
+
+def test_misspelled_departments(spark, staff):
+    _, rates = staff
+    # Names and pay made up for the test.
+    people = spark.createDataFrame(
+        [(1, "Ada Quill", "Sales", 1000.0), (2, "Bo Tarn", " sales ", None), (3, "Cy Wend", "sales", 1.0), (4, None, "unknown", 1.0), (5, None, None, 1.0), (6, None, " Default", 1.0)],
+        EMPLOYEES_SCHEMA,
+    )
+    got = sorted(map(tuple, r.misspelled_department_bonuses(people, rates).collect()))
+    assert got == [(1, "Sales", "sales", Decimal("12.50"), Decimal("100.00")), (2, " sales ", "sales", None, None)]
+    nobody = r.misspelled_department_bonuses(people, rates, match=lambda employee, rates: [])
+    assert nobody.count() == 0
+    with pytest.raises(ValueError):
+        r.misspelled_department_bonuses(people, rates, rates_bound=r.MAX_SHARED_RATES + 1)
