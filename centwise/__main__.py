@@ -4,6 +4,7 @@
     python -m centwise bonus     --tables DIR --out DIR [--significant-digits 2]
     python -m centwise words     --tables DIR --out DIR
     python -m centwise words-stream --lines DIR --out DIR [--glob 'text_lines*.parquet'] [--hourly] [--once]
+    python -m centwise words-stream --socket HOST:PORT --out DIR
 
 Outputs are Parquet folders; an existing output folder is an error. Run it with
 spark-submit (or plain python for a local session).
@@ -40,13 +41,17 @@ def main(argv: list[str] | None = None) -> None:
     batch_words.add_argument("--out", required=True)
 
     stream_words = jobs.add_parser("words-stream", help="running word counts over arriving line files")
-    stream_words.add_argument("--lines", required=True, help="folder where Parquet line files arrive")
+    lines = stream_words.add_mutually_exclusive_group(required=True)
+    lines.add_argument("--lines", help="folder where Parquet line files arrive")
+    lines.add_argument("--socket", metavar="HOST:PORT", help="server that sends lines; they can't be read again after a failure")
     stream_words.add_argument("--out", required=True)
     stream_words.add_argument("--glob", default=None, help="only file names matching this pattern")
     stream_words.add_argument("--hourly", action="store_true", help="count per hour of arrival instead")
     stream_words.add_argument("--once", action="store_true", help="stop when caught up")
 
     args = parser.parse_args(argv)
+    if args.job == "words-stream" and args.socket and args.hourly:
+        parser.error("lines from a socket have no time of arrival to count by")
     spark = build_session()
     if args.job == "allocate":
         events = read_table(spark, args.tables, "weighted_events")
@@ -63,7 +68,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "words":
         words.word_count(read_table(spark, args.tables, "text_lines")).write.mode("errorifexists").parquet(args.out)
     else:
-        source = stream.stream_lines(spark, args.lines, file_glob=args.glob)
+        if args.socket:
+            host, _, port = args.socket.rpartition(":")
+            source = stream.stream_lines(spark, source="socket", host=host, port=int(port))
+        else:
+            source = stream.stream_lines(spark, args.lines, file_glob=args.glob)
         start = stream.start_hourly_word_count if args.hourly else stream.start_running_word_count
         query = start(source, f"{args.out}/result", f"{args.out}/checkpoint", available_now=args.once)
         query.awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import subprocess
 import sys
@@ -29,3 +31,8 @@ def test_bonus_job_writes_once(data_root):
     assert table.column_names == ["emp_id", "name", "bonus"]
     again = run("bonus", "--tables", tables, "--out", out)
     assert again.returncode != 0
+
+
+def test_hourly_counts_need_files():
+    with pytest.raises(SystemExit):
+        main(["words-stream", "--socket", "localhost:9999", "--hourly", "--out", "unused"])
