@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import pytest
-
 import os
 import subprocess
 import sys
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+
+from centwise.__main__ import main
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
