@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs limit, with statistical certainty, how many good documents they reject.
 
-Every rule measures one property of a text and rejects texts above a cutoff. For each rule
-and stratum the cutoff is lowered along a fixed grid for as long as an exact binomial test
-on labelled good documents shows that the rule rejects no more than its share of the
-allowed false rejections. Going down the grid until the first failure needs no correction
-for the number of cutoffs; the number of rules and strata is corrected for by dividing the
-error probability among them.
+Every rule measures one property of a text as a share of a fixed limit. The risk of a text
+is the largest of these shares, and texts whose risk is above a cutoff are rejected. For
+each stratum the cutoff is lowered along a fixed grid for as long as an exact binomial test
+on labelled good documents shows that no more than the allowed share of them is rejected.
+Going down the grid until the first failure needs no correction for the number of cutoffs,
+and one risk for all rules none for the number of rules; the number of strata is corrected
+for by dividing the error probability among them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[np.frombuffer(SYMBOLS.encode(), np.uint8)] = True
 #: Cutoffs are multiples of one in this many.
 GRID = 1000
+#: What each measure is divided by to be comparable with the others: the value at which prose is doubtful whatever its language.
+LIMITS = {"long_words": 10, "short_words": 1 / 3, "symbols": 0.1, "repeated_lines": 0.03, "repeated_words": 0.2}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -37,7 +40,7 @@ def rules() -> dict[str, Column]:
     """Each rule's measure of a text, from its counts; larger is worse."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     return {
-        "long_words": F.col("word_chars") / words / 100,
+        "long_words": F.col("word_chars") / words,
         "short_words": 1 / F.greatest(F.col("word_chars") / words, F.lit(1)),
         "symbols": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
         "repeated_lines": F.col("n_dup_lines") / words,
@@ -45,6 +48,11 @@ def rules() -> dict[str, Column]:
     }
 
 
+def risk_step() -> Column:
+    """The step of the grid that the risk of a text reaches, from its counts."""
+    return F.ceil(F.greatest(*(measure / LIMITS[rule] for rule, measure in rules().items())) * GRID)
+
+
 def _repeated_words(words: np.ndarray, text_of_word: np.ndarray, n_texts: int) -> np.ndarray:
     """For each text, its words that lie in a window of five words that the text has more than once."""
     grams = ngram_hashes(words, _WINDOW)
@@ -119,27 +127,26 @@ def allowed_rejections(n: int, rate: float, error: float) -> int:
     return low
 
 
-def risk_controlled_cutoffs(counts: DataFrame, labels: DataFrame, *, false_rejection: float, error: float) -> dict[tuple[str | None, str], float]:
-    """The cutoff of every (stratum, rule) that can be proven safe on the labelled good documents.
+def risk_controlled_cutoffs(counts: DataFrame, labels: DataFrame, *, false_rejection: float, error: float) -> dict[str | None, int]:
+    """For every stratum the lowest step of the grid above which texts can be rejected, as proven on the labelled good documents.
 
     labels has doc_id and quality (1: good; other values and null are no holdouts). What is
-    collected is one number for each stratum, rule and step of the grid.
+    collected is one number for each stratum and step of the grid. A stratum with too few
+    good documents to prove any cutoff is left out.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    measured = rules()
-    each = F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), F.ceil(v * GRID).alias("step")) for k, v in measured.items()))).alias("r")
-    rows = counts.join(good, "doc_id").select("stratum", each).groupBy("stratum", "r.rule", "r.step").count().collect()
-    steps: dict[tuple[str | None, str], list[tuple[int, int]]] = defaultdict(list)
+    rows = counts.join(good, "doc_id").groupBy("stratum", risk_step().alias("step")).count().collect()
+    steps: dict[str | None, list[tuple[int, int]]] = defaultdict(list)
     for row in rows:
-        steps[row.stratum, row.rule].append((row.step, row["count"]))
+        steps[row.stratum].append((row.step, row["count"]))
     cutoffs = {}
-    for key, counted in steps.items():
-        allowed = allowed_rejections(sum(n for _, n in counted), false_rejection / len(measured), error / len(steps))
+    for stratum, counted in steps.items():
+        allowed = allowed_rejections(sum(n for _, n in counted), false_rejection, error / len(steps))
         rejected = 0
         for step, n in sorted(counted, reverse=True):
             if rejected > allowed:
                 break
-            cutoffs[key] = step / GRID  # rejects what lies above this step
+            cutoffs[stratum] = step  # rejects what lies above this step
             rejected += n
     return cutoffs
 
@@ -148,15 +155,14 @@ def judged(documents: DataFrame, labels: DataFrame, *, stratum: Column, base_fai
     """doc_id, the counts, base_failed and kept for every row of documents.
 
     base_failed is a condition on the counts that always rejects. Other documents are
-    rejected by rules whose cutoffs, over all rules, reject at most the share
-    false_rejection of good documents in each stratum, but for the probability error.
-    Without enough labelled good documents in a stratum its rules reject nothing.
+    rejected when their risk is above the cutoff of their stratum. The cutoffs reject at most
+    the share false_rejection of good documents in each stratum, but for the probability
+    error. Without enough labelled good documents (436 for the defaults and four strata)
+    nothing more is rejected in a stratum.
     """
     counts = stored(text_counts(documents, stratum).withColumn("base_failed", base_failed), "text-counts")
     cutoffs = risk_controlled_cutoffs(counts.where("not base_failed"), labels, false_rejection=false_rejection, error=error)
     rejected = F.lit(False)
-    for rule, measure in rules().items():
-        own = [(s, c) for (s, r), c in cutoffs.items() if r == rule]
-        for s, cutoff in own:
-            rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(s)) & (F.ceil(measure * GRID) > cutoff * GRID))
+    for s, cutoff in cutoffs.items():
+        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(s)) & (risk_step() > cutoff))
     return counts.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

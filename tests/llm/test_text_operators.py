@@ -110,6 +110,16 @@ def test_binomial_bound():
         assert quality_rules.allowed_rejections(n, p, 0.05) == sum(x <= 0.05 for x in exact) - 1
 
 
+def test_few_hundred_good_documents_are_enough_to_reject_bad_ones(spark):
+    # Made up: 500 plain texts labelled good in one language and 50 in another, and texts full of symbols in both.
+    rows = [(i, " ".join(f"word{i + k}" for k in range(30)), "aa" if i < 500 else "bb") for i in range(550)]
+    rows += [(1000 + i, " ".join(f"#$%{i + k}" for k in range(30)), "aa" if i < 5 else "bb") for i in range(10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = documents.select("doc_id", (F.col("doc_id") < 1000).cast("int").alias("quality"))
+    found = quality_rules.judged(documents, labels, stratum=F.col("lang"), base_failed=F.lit(False))
+    assert sorted(r.doc_id for r in found.where("not kept").collect()) == [1000, 1001, 1002, 1003, 1004]
+
+
 def test_held_out_accuracy(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
