@@ -28,8 +28,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates. Rows that repeat a doc_id stay or go together."""
-    repeats = jaccard_components(docs).where("doc_id <> component_id").select("doc_id")
+    """The document with the smallest doc_id of each group whose sets of five-word runs are alike to 80 hundredths. Rows that repeat a doc_id stay or go together."""
+    repeats = jaccard_components(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

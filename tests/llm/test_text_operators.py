@@ -18,6 +18,7 @@ from centwise.llm.language_id import identify_languages, language_examples
 from centwise.llm.text_scores import score_texts
 from centwise.llm.toxicity import learn_toxicity, score_toxicity
 from centwise.llm.words import chunks
+from corpus_pipeline import without_near_duplicates
 
 # Made up: texts that are empty, odd, long, equal or nearly equal.
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -80,6 +81,13 @@ def test_jaccard_components_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, 4, 85)
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    # Made up: the second text shares 56 of 68 five-word runs with the first (0.82), the third 56 of 72 (0.78).
+    texts = [BASE, BASE + "".join(f" a{i}" for i in range(12)), BASE + "".join(f" b{i}" for i in range(16))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(spark, documents, "").collect()) == [0, 2]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, quality int, held_out boolean")
     assert jaccard_components(empty).count() == 0
