@@ -128,6 +128,14 @@ def test_few_hundred_good_documents_are_enough_to_reject_bad_ones(spark):
     assert sorted(r.doc_id for r in found.where("not kept").collect()) == [1000, 1001, 1002, 1003, 1004]
 
 
+def test_language_model_learns_from_the_ends_of_long_texts(spark):
+    # Made up: after 5,000 characters of filler, every text goes through the same 200 numbers in the same order.
+    late = " ".join(str(1000 + 37 * i) for i in range(200))
+    rows = [(i, "filler " * 720 + late, False) for i in range(40)] + [(40, late, True)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), read_ranks()).where("held_out").first()
+    assert scored.score > -1.0 * scored.n_tokens
+
+
 def test_held_out_accuracy(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
