@@ -24,10 +24,11 @@ _LEVEL = 7
 
 
 def language_examples(documents: DataFrame, *, texts: int = 1000, characters: int = 400) -> dict[str, bytes]:
-    """A dictionary for each language of documents (doc_id, text, lang): the starts of about `texts` random texts.
+    """A dictionary for each language of documents (doc_id, text, lang): pieces of about `texts` random texts.
 
     The sample is bounded by texts * characters for each language and drawn by hashes of
-    doc_id, so that it is the same in every run. Rows without lang or text teach nothing.
+    doc_id, so that it is the same in every run. The pieces come from anywhere in the texts,
+    since many texts may open with the same header. Rows without lang or text teach nothing.
     """
     known = documents.where("lang is not null and length(trim(text)) > 0")
     shares = {row.lang: min(1.0, texts / row["count"]) for row in known.groupBy("lang").count().collect()}
@@ -35,7 +36,8 @@ def language_examples(documents: DataFrame, *, texts: int = 1000, characters: in
         return {}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    rows = drawn.select("lang", "doc_id", F.substring("text", 1, characters).alias("text")).collect()
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - characters, F.lit(0)) + 1)
+    rows = drawn.select("lang", "doc_id", F.substring("text", start.cast("int"), F.lit(characters)).alias("text")).collect()
     rows.sort(key=lambda r: (r.lang, r.doc_id is None, r.doc_id or 0, r.text))
     return {lang: "\n".join(r.text.lower() for r in rows if r.lang == lang).encode() for lang in sorted(shares)}
 

@@ -136,6 +136,13 @@ def test_language_model_learns_from_the_ends_of_long_texts(spark):
     assert scored.score > -1.0 * scored.n_tokens
 
 
+def test_language_examples_reach_past_a_shared_header(spark):
+    # Made up: 20 texts that open with the same 500 characters.
+    rows = [(i, "header " * 72 + "contents " * 400, "aa") for i in range(20)]
+    examples = language_examples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert examples["aa"].count(b"contents") > examples["aa"].count(b"header")
+
+
 def test_held_out_accuracy(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
