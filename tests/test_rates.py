@@ -1,4 +1,4 @@
-"""Bonus from department rates: the six-employee goldens, rounding examples and table checks."""
+"""Bonus from department rates: hand-computed bonuses, rounding examples and table checks."""
 
 from __future__ import annotations
 
@@ -13,21 +13,21 @@ from centwise.sources.tables import EMPLOYEES_SCHEMA, RATES_SCHEMA, read_table
 from tests.conftest import table_dirs
 from tests.sqlcheck import assert_matches_sql, plan_text
 
-# Names made up for the test.
+# Staff, pay and rates made up for the test: a half cent, odd cents, a pay that was taken back, a department without a rate.
 EMPLOYEES = [
-    (1, "Ilse Marok", "sales", 100000.00),
-    (2, "Tavi Brenn", "maintenance", 50000.00),
-    (3, "Noor Aldane", "management", 75000.00),
-    (4, "Runa Telk", "engineering", 150000.00),
-    (5, "Osei Varga", "engineering", 120000.00),
-    (6, "Mira Solvay", "secretarial", 50000.00),
+    (11, "Ilse Marok", "harbour", 41250.00),
+    (12, "Tavi Brenn", "archive", 38400.00),
+    (13, "Noor Aldane", "kitchen", 29900.50),
+    (14, "Runa Telk", "laboratory", 88120.00),
+    (15, "Osei Varga", "archive", -150.00),
+    (16, "Mira Solvay", "garden", 33333.33),
 ]
 RATES = [
-    ("sales", Decimal("10.00")),
-    ("maintenance", Decimal("2.50")),
-    ("management", Decimal("20.00")),
-    ("engineering", Decimal("10.00")),
-    ("default", Decimal("1.25")),
+    ("default", Decimal("0.80")),
+    ("archive", Decimal("3.50")),
+    ("harbour", Decimal("7.25")),
+    ("kitchen", Decimal("4.00")),
+    ("laboratory", Decimal("12.75")),
 ]
 
 
@@ -43,14 +43,14 @@ def bonuses(df):
 def test_bonus_to_the_cent(staff):
     employees, rates = staff
     assert bonuses(r.bonus_to_cents(employees, rates)) == [
-        Decimal(x) for x in ["10000.00", "1250.00", "15000.00", "15000.00", "12000.00", "625.00"]
+        Decimal(x) for x in ["2990.62", "1344.00", "1196.02", "11235.30", "-5.25", "266.67"]
     ]
 
 
 def test_bonus_two_significant_digits(staff):
     employees, rates = staff
     assert bonuses(r.bonus_significant(employees, rates, 2)) == [
-        Decimal(x) for x in ["10000.00", "1200.00", "15000.00", "15000.00", "12000.00", "620.00"]
+        Decimal(x) for x in ["3000.00", "1300.00", "1200.00", "11000.00", "-5.20", "270.00"]
     ]
 
 
@@ -134,11 +134,11 @@ def test_misspelled_departments(spark, staff):
     _, rates = staff
     # Names and pay made up for the test.
     people = spark.createDataFrame(
-        [(1, "Ada Quill", "Sales", 1000.0), (2, "Bo Tarn", " sales ", None), (3, "Cy Wend", "sales", 1.0), (4, None, "unknown", 1.0), (5, None, None, 1.0), (6, None, " Default", 1.0)],
+        [(1, "Ada Quill", "Archive", 1000.0), (2, "Bo Tarn", " archive ", None), (3, "Cy Wend", "archive", 1.0), (4, None, "unknown", 1.0), (5, None, None, 1.0), (6, None, " Default", 1.0)],
         EMPLOYEES_SCHEMA,
     )
     got = sorted(map(tuple, r.misspelled_department_bonuses(people, rates).collect()))
-    assert got == [(1, "Sales", "sales", Decimal("12.50"), Decimal("100.00")), (2, " sales ", "sales", None, None)]
+    assert got == [(1, "Archive", "archive", Decimal("8.00"), Decimal("35.00")), (2, " archive ", "archive", None, None)]
     nobody = r.misspelled_department_bonuses(people, rates, match=lambda employee, rates: [])
     assert nobody.count() == 0
     with pytest.raises(ValueError):
