@@ -76,11 +76,8 @@ class _Coder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.blank_first = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        self.blank_first[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self.n_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.n_bytes[list(ranks.values())] = [len(token) for token in ranks]
-        self.decoded: dict[bytes, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN)
@@ -166,27 +163,14 @@ class _Coder:
         return [b"".join([known[s] for s in stretches]) for stretches in cut]
 
     def decode(self, encoded: list[bytes | None]) -> list[bytes]:
-        """The bytes of each encoded text; runs of tokens up to the next leading blank are decoded once."""
-        ids = np.frombuffer(b"".join(e or b"" for e in encoded), "<u4")
-        sizes = np.array([len(e or b"") // 4 for e in encoded])
-        begins = self.blank_first[ids]
-        begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
-        starts = np.flatnonzero(begins)
-        data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        runs = [data[a:b] for a, b in zip(edges, edges[1:])]
-        if len(self.decoded) > _REMEMBERED // 2:
-            self.decoded.clear()
-        known = self.decoded
-        if new := [r for r in set(runs) if r not in known]:
-            new_ids = np.frombuffer(b"".join(new), "<u4").astype(np.int32)
-            pos = np.arange(len(new_ids), dtype=np.int32)
-            found = self._query(DECODE, "encoded", part=pos >> 12, pos=pos, id=new_ids)
-            text = "".join(found.column(1).to_pylist()).encode("latin-1")
-            last_tokens = np.cumsum([len(r) // 4 for r in new]) - 1
-            ends = np.cumsum(self.n_bytes[new_ids])[last_tokens].tolist()
-            known.update(zip(new, (text[a:b] for a, b in zip([0, *ends], ends))))
-        bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])).tolist()
-        return [b"".join([known[r] for r in runs[a:b]]) for a, b in zip(bounds, bounds[1:])]
+        """The bytes of each encoded text."""
+        sizes = np.array([len(e or b"") // 4 for e in encoded], dtype=np.int64)
+        ids = np.frombuffer(b"".join(e or b"" for e in encoded), "<u4").astype(np.int32)
+        pos = np.arange(len(ids), dtype=np.int32)
+        found = self._query(DECODE, "encoded", part=pos >> 12, pos=pos, id=ids)
+        data = "".join(found.column(1).to_pylist()).encode("latin-1")
+        ends = np.concatenate([[0], np.cumsum(self.n_bytes[ids])])[np.cumsum(sizes)].tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _stretches(text: str) -> list[str]:
@@ -198,22 +182,16 @@ def _stretches(text: str) -> list[str]:
     return _STRETCHES.findall(text)
 
 
-def _encode(ranks):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _worker_coder(ranks)
-        for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
-            ids = pa.array(coder.encode(batch.column("text").to_pylist()), pa.binary())
-            yield batch.append_column("token_ids", ids)
-
-    return run
+def _coded(ranks, steps: tuple[str, ...]):
+    """A task's function: adds token_ids from text, or decoded from token_ids, or one after the other."""
 
-
-def _decode(ranks):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _worker_coder(ranks)
-        for batch in small_batches(batches, "token_ids", _BYTES_AT_ONCE):
-            texts = pa.array(coder.decode(batch.column("token_ids").to_pylist()), pa.binary())
-            yield batch.append_column("decoded", texts)
+        for batch in small_batches(batches, "text" if "token_ids" in steps else "token_ids", _BYTES_AT_ONCE):
+            for step in steps:
+                given = batch.column("text" if step == "token_ids" else "token_ids").to_pylist()
+                batch = batch.append_column(step, pa.array(coder.encode(given) if step == "token_ids" else coder.decode(given), pa.binary()))
+            yield batch
 
     return run
 
@@ -230,19 +208,23 @@ def _worker_coder(ranks) -> _Coder:
     return _CODERS[key]
 
 
-def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _with_codes(given: DataFrame, ranks: dict[bytes, int], *steps: str) -> DataFrame:
+    schema = T.StructType([*given.schema.fields, *(T.StructField(step, T.BinaryType()) for step in steps)])
+    return given.mapInArrow(_coded(given.sparkSession.sparkContext.broadcast(ranks), steps), schema)
+
+
+def encode_texts(documents: DataFrame, ranks: dict[bytes, int], *, decode: bool = False) -> DataFrame:
     """The rows of documents with token_ids, the ids of text as little-endian unsigned 32-bit integers.
 
     Null texts count as empty and have no tokens. Strings that look like special tokens
-    are ordinary text. A column of documents named token_ids is replaced.
+    are ordinary text. A column of documents named token_ids is replaced. With decode, the
+    ids are also decoded again by the same worker, into a column decoded as by decode_texts.
     """
-    given = documents.drop("token_ids").withColumn("text", F.col("text").cast("string"))
-    schema = T.StructType([*given.schema.fields, T.StructField("token_ids", T.BinaryType())])
-    return given.mapInArrow(_encode(documents.sparkSession.sparkContext.broadcast(ranks)), schema)
+    given = documents.withColumn("text", F.col("text").cast("string"))
+    steps = ("token_ids", "decoded") if decode else ("token_ids",)
+    return _with_codes(given.drop(*steps), ranks, *steps)
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The rows of encoded with decoded, the bytes that token_ids stands for (null: none)."""
-    given = encoded.drop("decoded")
-    schema = T.StructType([*given.schema.fields, T.StructField("decoded", T.BinaryType())])
-    return given.mapInArrow(_decode(encoded.sparkSession.sparkContext.broadcast(ranks)), schema)
+    return _with_codes(encoded.drop("decoded"), ranks, "decoded")
