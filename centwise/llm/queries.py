@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centwise.llm.byte_bpe import decode_texts, encode_texts, read_ranks
+from centwise.llm.byte_bpe import encode_texts, read_ranks
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import identify_languages, language_examples
 from centwise.llm.mixing import mixed, source_plan
@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic each document is, learned from two thirds of the labels."""
     documents = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_corpus(spark, tables_dir, "labels").where(fold(3) != 1).select("doc_id", "toxic")
-    scored = score_toxicity(documents, learn_toxicity(documents, documents.join(labels, "doc_id")))
+    scored = score_toxicity(documents, learn_toxicity(documents, labels))
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), F.col("toxicity_evidence").alias("evidence"),
@@ -73,22 +73,20 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged(documents, read_corpus(spark, tables_dir, "labels"), stratum=F.col("lang"), base_failed=failed)
 
 
-def encoding_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """encoded (token_ids) with the number of tokens and digests of the ids and of what they decode to."""
+def encoding_digests(documents: DataFrame) -> DataFrame:
+    """documents (text) with token_ids, their number, and digests of the ids and of what they decode to."""
     return (
-        decode_texts(encoded, ranks)
+        encode_texts(documents, read_ranks(), decode=True)
         .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
         .withColumn("ids_sha256", F.sha2("token_ids", 256))
         .withColumn("decoded_sha256", F.sha2("decoded", 256))
-        .drop("decoded")
+        .drop("text", "decoded")
     )
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's tokens and of their decoding, to compare tokenizers and verify round trips."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return encoding_digests(encoded, ranks).drop("token_ids")
+    return encoding_digests(read_corpus(spark, tables_dir, "documents").select("doc_id", "text")).drop("token_ids")
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centwise.llm.tables import stored
 from centwise.llm.words import Chunk, chunks, mix
 
 _PREFIX = 5
@@ -58,27 +59,35 @@ class ToxicityIndex:
     idf: np.ndarray
     ids: np.ndarray  # of the examples that have terms
     toxic: np.ndarray
-    lists: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # for each term: examples, weights, where each block begins
+    examples: np.ndarray  # the inverted lists end to end: places of examples, by term
+    weights: np.ndarray  # the term's weight in each of them
+    begins: np.ndarray  # by term and block, where the block begins in these; a last column ends the last block
     most: np.ndarray  # largest weight by term and block
     rate: float  # toxic share of all examples
     rate_without_terms: float
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine with a unit vector, nearest first, and their cosines."""
-        bounds = weights @ self.most[terms]
+        """The k examples of largest cosine with a unit vector, nearest first, and their cosines.
+
+        Blocks are read most promising first, twice as many each time.
+        """
+        bounds = weights @ self.most[terms] * (1 + 1e-9)  # never below a sum in another order
+        blocks = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(places) >= k and bounds[block] < cosines[k - 1]:
-                break
-            near = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                examples, values, begins = self.lists[term]
-                part = slice(begins[block], begins[block + 1])
-                near[examples[part] - block * _BLOCK] += weight * values[part]
+        begins, done, step = self.begins[terms], 0, 8
+        while done < len(blocks) and (len(places) < k or bounds[blocks[done]] >= cosines[k - 1]):
+            part = blocks[done : done + step]
+            starts = begins[:, part]
+            sizes = (begins[:, part + 1] - starts).ravel()
+            at = np.repeat(starts.ravel() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            near = np.bincount(self.examples[at], np.repeat(np.repeat(weights, len(part)), sizes) * self.weights[at])
             found = np.flatnonzero(near)
-            places, cosines = np.concatenate([places, block * _BLOCK + found]), np.concatenate([cosines, near[found]])
+            if len(found) > k:
+                found = found[near[found] >= np.partition(near[found], -k)[-k]]
+            places, cosines = np.concatenate([places, found]), np.concatenate([cosines, near[found]])
             order = np.lexsort((places, -cosines))[:k]
             places, cosines = places[order], cosines[order]
+            done, step = done + step, 2 * step
         return places, cosines
 
 
@@ -126,29 +135,29 @@ def _example_terms(vocabulary: Vocabulary):
     return run
 
 
-def learn_toxicity(documents: DataFrame, labelled: DataFrame, *, max_examples: int = 20_000, max_terms: int = 100, margin: float = 4.0) -> ToxicityIndex:
-    """An index of labelled examples (doc_id, text, toxic: 1 or 0), with term statistics from all documents (text).
+def learn_toxicity(documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, margin: float = 4.0) -> ToxicityIndex:
+    """An index of the documents (doc_id, text) that labels (doc_id, toxic: 1 or 0) name, with term statistics from all documents.
 
-    About max_examples are drawn from the labelled rows by a hash. A term is chosen if its
-    number of toxic examples lies more than `margin` standard deviations above the expected.
-    Rows whose label is null teach nothing.
+    About max_examples are drawn from labels by a hash. Every term counts that more toxic than
+    other examples hold, and whose number of toxic examples lies more than `margin` standard
+    deviations above the number expected if labels were dealt at random. Rows whose
+    label is null teach nothing; a repeated label counts as often as it occurs.
     """
-    spark = documents.sparkSession
-    labelled = labelled.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    total = labelled.select("toxic").count()
-    examples = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, max_examples / max(1, total)) * (1 << 30))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, max_examples / max(1, labels.count())) * (1 << 30))
+    examples = stored(documents.join(F.broadcast(drawn), "doc_id"), "toxicity-examples")
     by_label = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n, share = sum(by_label.values()), by_label.get(1, 0) / max(1, sum(by_label.values()))
     counted = examples.select("text", "toxic").mapInArrow(_term_counts, "term long, n_toxic long, n long").groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
     excess = (F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    chosen = counted.where(excess > margin).orderBy(F.desc(excess), "term").limit(max_terms).select("term").collect()
-    vocabulary = Vocabulary(np.array([r.term for r in chosen], np.int64).view(np.uint64))
-    found = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_counts(vocabulary), "term long, n long")
+    vocabulary = Vocabulary(np.array([r.term for r in counted.where((excess > margin) & (2 * F.col("n_toxic") > F.col("n"))).select("term").collect()], np.int64).view(np.uint64))
+    found = documents.select("text").mapInArrow(_document_counts(vocabulary), "term long, n long")
     have = np.zeros(len(vocabulary.terms))
     for row in found.groupBy("term").sum("n").collect():
         have[row[0]] = row[1]
     idf = np.log1p(documents.count() / np.maximum(have, 1))
-    rows = sorted(examples.mapInArrow(_example_terms(vocabulary), "doc_id long, toxic int, terms array<long>").collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
+    rows = sorted(examples.mapInArrow(_example_terms(vocabulary), "doc_id long, toxic int, terms array<long>").collect(), key=lambda r: (r.doc_id, r.toxic, r.terms))
     return _index(vocabulary, idf, rows, share if n else 0.0)
 
 
@@ -167,12 +176,11 @@ def _index(vocabulary: Vocabulary, idf: np.ndarray, rows: list, rate: float) ->
     weight = np.concatenate([v[3] for v in vectors]) if vectors else example.astype(float)
     most = np.zeros((len(idf), n_blocks))
     np.maximum.at(most, (term, example // _BLOCK), weight)
-    lists = []
-    for t in range(len(idf)):
-        own = np.flatnonzero(term == t)
-        lists.append((example[own], weight[own], np.searchsorted(example[own], np.arange(n_blocks + 1) * _BLOCK)))
-    ids = np.array([-1 if v[1].doc_id is None else v[1].doc_id for v in vectors], np.int64)
-    return ToxicityIndex(vocabulary, idf, ids, np.array([v[1].toxic for v in vectors], float), lists, most, rate, (sum(without) + rate) / (len(without) + 1))
+    order = np.lexsort((example, term))
+    places = term[order] * n_blocks + example[order] // _BLOCK
+    begins = np.searchsorted(places, np.arange(len(idf))[:, None] * n_blocks + np.arange(n_blocks + 1))
+    ids = np.array([v[1].doc_id for v in vectors], np.int64)
+    return ToxicityIndex(vocabulary, idf, ids, np.array([v[1].toxic for v in vectors], float), example[order], weight[order], begins, most, rate, (sum(without) + rate) / (len(without) + 1))
 
 
 def _score(shared, k: int):
@@ -200,7 +208,8 @@ def score_toxicity(documents: DataFrame, index: ToxicityIndex, *, neighbours: in
 
     The votes of the nearest examples are joined by one vote for the overall toxic share. A
     text without any chosen term, such as a null or empty one, gets the toxic share of the
-    examples without terms, and no evidence. Columns with these names are replaced.
+    examples without terms, and no evidence. Of equally near examples the one first in the
+    index counts, so that reruns agree. Columns with these names are replaced.
     """
     given = documents.drop("toxicity", "toxicity_evidence")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema)

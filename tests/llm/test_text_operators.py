@@ -50,6 +50,8 @@ def test_encoding_equals_the_public_tokenizer_and_decodes(documents):
     for row in rows:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == public.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+    at_once = encode_texts(documents, ranks, decode=True)
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, rows))
 
 
 def brute_components(rows, n, percent):
@@ -143,13 +145,31 @@ def test_language_examples_reach_past_a_shared_header(spark):
     assert examples["aa"].count(b"contents") > examples["aa"].count(b"header")
 
 
+def test_nearest_examples_equal_a_full_scan(spark):
+    # Made up: 400 examples of 30 odd words and plain filler; most examples with odd words are toxic.
+    rng = np.random.default_rng(8)
+    rows = [(i, int(i % 3 == 0), " ".join(["plain"] * 3 + [f"odd{w}" for w in rng.zipf(1.5, 6) % 30 if i % 3 == 0 or w > 25])) for i in range(400)]
+    examples = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    index = learn_toxicity(examples, examples, margin=1.0)
+    assert len(index.idf) > 10 and len(index.ids) > 128
+    vectors = np.zeros((len(index.ids), len(index.idf)))
+    for term, begins in enumerate(index.begins):
+        own = slice(begins[0], begins[-1])
+        vectors[index.examples[own], term] = index.weights[own]
+    assert np.allclose((vectors**2).sum(axis=1), 1)
+    for vector in vectors[::7]:
+        terms = np.flatnonzero(vector)
+        places, cosines = index.nearest(terms, vector[terms], 15)
+        assert np.allclose(cosines, np.sort(vectors @ vector)[::-1][:15]) and np.allclose(cosines, vectors[places] @ vector)
+
+
 def test_held_out_accuracy(spark, sf001):
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     documents, labels = read("documents"), read("labels")
     found = identify_languages(documents.where(held_out), language_examples(documents.where(~held_out)))
     assert found.where("lang = lang_pred").count() > 0.85 * found.count()
-    index = learn_toxicity(documents, documents.join(labels.where(~held_out), "doc_id"))
+    index = learn_toxicity(documents, labels.where(~held_out))
     judged = score_toxicity(documents.where(held_out), index).join(labels, "doc_id")
     assert judged.where("toxicity >= 0.7 and toxic = 0").count() <= 2
     assert judged.where("toxicity >= 0.7 and toxic = 1").count() >= 0.5 * judged.where("toxic = 1").count()
