@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centwise.llm.byte_bpe import encode_texts, read_ranks
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import UNDETERMINED, identify_languages, language_examples
 from centwise.llm.mixing import repeated, source_plan
@@ -17,8 +16,7 @@ from centwise.llm.toxicity import learn_toxicity, score_toxicity
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not like the toxic ones among the labelled."""
     labels = read_corpus(spark, sf_dir, "labels").select("doc_id", "toxic")
-    index = learn_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, index).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    return score_toxicity(docs, learn_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC).select(*docs.columns)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +38,7 @@ def balanced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, token_ids, their number, and digests of them and of the text they decode to."""
-    ranks = read_ranks()
-    return encoding_digests(encode_texts(docs.select("doc_id", "source", "text"), ranks).drop("text"), ranks)
+    return encoding_digests(docs.select("doc_id", "source", "text"))
 
 
 STAGES = [
