@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centwise.llm.byte_bpe import encode_texts, read_ranks
+from centwise.llm.filter_audit import filter_interactions
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import identify_languages, language_examples
 from centwise.llm.mixing import mixed, source_plan
 from centwise.llm.nearest_vectors import nearest_vectors
 from centwise.llm.quality_rules import judged
+from centwise.llm.ranked_search import ranked_search
 from centwise.llm.tables import read_corpus
 from centwise.llm.text_scores import score_texts
 from centwise.llm.toxicity import learn_toxicity, score_toxicity
@@ -95,3 +97,14 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = language_examples(documents.where(fold(5) != 0))
     found = identify_languages(documents.select("doc_id", "text"), examples)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_reliable").alias("reliable"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where benchmark texts leaked into the corpus."""
+    return ranked_search(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and which good and toxic documents go with it."""
+    documents = read_corpus(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return filter_interactions(documents, read_corpus(spark, tables_dir, "labels"))

@@ -1,7 +1,7 @@
 """Words of whole Arrow batches as NumPy arrays, without a Python loop over words.
 
 A word is a longest run of bytes other than ASCII white space (space, tab, line feed,
-vertical tab, form feed, carriage return). Texts are cut into chunks of a few megabytes
+vertical tab, form feed, carriage return), or of other bytes that the caller chooses. Texts are cut into chunks of a few megabytes
 so that a task's memory does not grow with the size of its batches; a text is never
 split, so a chunk holds at least one whole text.
 """
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 18
+NOT_BLANK = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -72,8 +73,11 @@ class Chunk:
         return self.data[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def chunks(texts: pa.Array, lower: bool = True, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a string array into chunks of words; null counts as empty, and lower changes A-Z only."""
+def chunks(texts: pa.Array, lower: bool = True, chunk_bytes: int = CHUNK_BYTES, word_bytes: np.ndarray = NOT_BLANK) -> Iterator[Chunk]:
+    """Cut a string array into chunks of words; null counts as empty, and lower changes A-Z only.
+
+    word_bytes tells for each of the 256 bytes whether words may hold it.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -85,12 +89,12 @@ def chunks(texts: pa.Array, lower: bool = True, chunk_bytes: int = CHUNK_BYTES)
     while first < n:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + chunk_bytes, side="right")) - 1)
         part = raw[bounds[first] : bounds[last]]
-        yield _chunk(first, part + ((part - np.uint8(65)) < 26) * np.uint8(32) if lower else part, bounds[first : last + 1] - bounds[first])
+        yield _chunk(first, part + ((part - np.uint8(65)) < 26) * np.uint8(32) if lower else part, bounds[first : last + 1] - bounds[first], word_bytes)
         first = last
 
 
-def _chunk(first: int, data: np.ndarray, text_bounds: np.ndarray) -> Chunk:
-    inside = (data != 32) & ((data - np.uint8(9)) > 4)
+def _chunk(first: int, data: np.ndarray, text_bounds: np.ndarray, word_bytes: np.ndarray) -> Chunk:
+    inside = word_bytes[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
