@@ -9,6 +9,7 @@ from centwise.llm.byte_bpe import encode_texts, read_ranks
 from centwise.llm.filter_audit import filter_interactions
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import identify_languages, language_examples
+from centwise.llm.main_text import extract_main_text
 from centwise.llm.mixing import mixed, source_plan
 from centwise.llm.nearest_vectors import nearest_vectors
 from centwise.llm.quality_rules import judged
@@ -108,3 +109,8 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source in every order, and which good and toxic documents go with it."""
     documents = read_corpus(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return filter_interactions(documents, read_corpus(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without what stands around it."""
+    return extract_main_text(read_corpus(spark, tables_dir, "pages").select("page_id", "url", "html"))
