@@ -25,8 +25,10 @@ from centwise.llm.words import Chunk, chunks
 
 FILTERS = "ABCDE"
 COPY = 16  # the bit of filter E
-#: Bytes of text in one trie; bounds a task's memory.
+#: Bytes of text that a task reading documents holds in its trie; bounds its memory.
 TRIE_BYTES = 32 << 20
+#: Bytes of text in each range, or in each share of a range that can't be cut further. Small, so that tasks get equally much.
+RANGE_BYTES = 256 << 10
 #: Texts from which the ranges are drawn. They only balance the tasks.
 RANGE_SAMPLE = 20_000
 
@@ -222,7 +224,7 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    n_tries = 1 + 2 * n_bytes // TRIE_BYTES
+    n_tries = 1 + n_bytes // RANGE_BYTES
     ranges = text_ranges(texts, min(n_tries, RANGE_SAMPLE // 20), n_texts)
     shares = -(-n_tries // (len(ranges) + 1))
     judged = texts.mapInArrow(_judge(ranges, shares), _WITH_TEXT)

@@ -56,7 +56,7 @@ def source_plan(documents: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1),
     sized = stored(documents.select("source", n_words(F.col("text")).alias("size"), _place(seed).alias("place")), "mixing-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     targets = stored(
-        targets.withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("long"))
+        targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long"))
         .withColumn("missing", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")),
         "mixing-targets",
     )
@@ -88,10 +88,13 @@ def mixed(documents: DataFrame, plan: DataFrame, *, seed: int = 17) -> DataFrame
     """Every row of documents with what the mix takes from it.
 
     mix_size is its number of words and mix_taken the number of words taken, repetitions
-    counted; mix_copies rounds that to whole documents. Null or blank texts give nothing;
-    a null source is a source of its own. Repeated rows are documents of their own.
+    counted; mix_copies rounds that to whole documents. Null or blank texts give nothing, so
+    a source of these has the target 0; a null source is a source of its own. Repeated rows
+    are documents of their own. Columns of documents with names that begin with mix_ are
+    replaced where the result has such a column, and are otherwise left as they are.
     """
     plan = plan.select(*(F.col(c).alias(f"mix_{c}") for c in plan.columns))
+    documents = documents.drop(*plan.columns, "mix_size", "mix_extra", "mix_taken", "mix_copies")
     size, place = F.col("mix_size"), _place(seed)
     extra = F.when(place < F.col("mix_cut"), size).when(place == F.col("mix_cut"), F.least(size, "mix_cut_words")).otherwise(0)
     return (
@@ -105,5 +108,7 @@ def mixed(documents: DataFrame, plan: DataFrame, *, seed: int = 17) -> DataFrame
 
 def repeated(documents: DataFrame, plan: DataFrame, *, seed: int = 17) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, in whole copies, with the columns of documents."""
-    taken = mixed(documents, plan, seed=seed).where("mix_copies > 0")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*documents.columns)
+    kept = [F.col(c).alias(f"kept_{i}") for i, c in enumerate(documents.columns)]  # under names that the plan doesn't use
+    taken = mixed(documents.select("doc_id", "text", "source", *kept), plan, seed=seed).where("mix_copies > 0")
+    once_each = taken.select("*", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+    return once_each.select(*(F.col(f"kept_{i}").alias(c) for i, c in enumerate(documents.columns)))

@@ -42,7 +42,7 @@ def brute_force(documents, labels):
 
 
 def test_audit_equals_applying_the_filters(spark, monkeypatch):
-    monkeypatch.setattr(audit, "TRIE_BYTES", 20_000)
+    monkeypatch.setattr(audit, "RANGE_BYTES", 10_000)
     rng = np.random.default_rng(5)
     texts = [None, "", " ", "#", "A", "ü" * 30, "x " * 5000] + [
         " ".join(f"{'W' if i % 3 else 'w'}ord{w}{'#' if i % 7 == 0 else ''}" for w in rng.integers(0, (20, 2000)[i % 2], int(rng.integers(30, 90)))) for i in range(60)

@@ -32,7 +32,8 @@ def test_mix_reaches_the_targets(spark):
     rng = np.random.default_rng(4)
     names = ["a", "b", "c", "é", None]
     rows = [(i, "w " * int(rng.integers(0, 50)), names[min(4, int(rng.exponential(1.2)))], "x") for i in range(600)]
-    documents = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, mix_taken string").drop("mix_taken")
+    documents = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, mix_taken string")
+    documents = documents.withColumns({"mix_source": F.lit(1), "mix_cut": F.lit("x"), "mix_note": F.lit("kept")})
     plan = source_plan(documents)
     taken = mixed(documents, plan).select("source", "mix_size", "mix_taken", "mix_target").toPandas()
     assert len(taken) == 603 and (taken.mix_taken <= 3 * taken.mix_size).all()
@@ -42,7 +43,16 @@ def test_mix_reaches_the_targets(spark):
     want = water_filling([int(sizes[n]) for n in order], [5, 2, 1, 5, 2], 3)
     assert np.allclose([by_source.mix_target.max()[n] for n in order], want)
     assert np.allclose([by_source.mix_taken.sum()[n] for n in order], want, atol=50)
-    assert repeated(documents, plan).columns == documents.columns
+    copies = repeated(documents, plan)
+    assert copies.columns == documents.columns
+    assert {tuple(r) for r in copies.select("mix_taken", "mix_source", "mix_cut", "mix_note").distinct().collect()} == {("x", 1, "x", "kept")}
+
+
+def test_mix_of_blank_sources(spark):
+    documents = spark.createDataFrame([(1, "a b c", "a"), (2, None, "b"), (3, " ", "b"), (4, "", None)], "doc_id long, text string, source string")
+    taken = mixed(documents, source_plan(documents)).collect()
+    assert {r.doc_id: (r.mix_source_size, r.mix_target, r.mix_taken) for r in taken} == {1: (3, 3.0, 3), 2: (0, 0.0, 0), 3: (0, 0.0, 0), 4: (0, 0.0, 0)}
+    assert mixed(documents.limit(0), source_plan(documents.limit(0))).count() == 0
 
 
 def test_components(spark):
