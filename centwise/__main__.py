@@ -3,7 +3,7 @@
     python -m centwise allocate  --tables DIR --out DIR [--rounding half_even]
     python -m centwise bonus     --tables DIR --out DIR [--significant-digits 2]
     python -m centwise words     --tables DIR --out DIR
-    python -m centwise words-stream --lines DIR --out DIR [--glob 'text_lines*.parquet'] [--hourly] [--once]
+    python -m centwise words-stream --lines DIR --out DIR [--glob 'text_lines*.parquet'] [--hourly] [--show] [--once]
     python -m centwise words-stream --socket HOST:PORT --out DIR
 
 Outputs are Parquet folders; an existing output folder is an error. Run it with
@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     stream_words.add_argument("--out", required=True)
     stream_words.add_argument("--glob", default=None, help="only file names matching this pattern")
     stream_words.add_argument("--hourly", action="store_true", help="count per hour of arrival instead")
+    stream_words.add_argument("--show", action="store_true", help="print the whole ranking after each batch")
     stream_words.add_argument("--once", action="store_true", help="stop when caught up")
 
     args = parser.parse_args(argv)
@@ -73,8 +74,10 @@ def main(argv: list[str] | None = None) -> None:
             source = stream.stream_lines(spark, source="socket", host=host, port=int(port))
         else:
             source = stream.stream_lines(spark, args.lines, file_glob=args.glob)
-        start = stream.start_hourly_word_count if args.hourly else stream.start_running_word_count
-        query = start(source, f"{args.out}/result", f"{args.out}/checkpoint", available_now=args.once)
+        if args.hourly:
+            query = stream.start_hourly_word_count(source, f"{args.out}/hours", f"{args.out}/checkpoint", available_now=args.once)
+        else:
+            query = stream.start_running_word_count(source, f"{args.out}/checkpoint", available_now=args.once, show=args.show)
         query.awaitTermination()
 
 

@@ -78,3 +78,25 @@ def approx_top_words(
     return top.select(
         F.col("_item.item").alias("word"), F.col("_item.count").cast("bigint").alias("count_estimate")
     )
+
+
+def word_pairs(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """(first_word, second_word, count, lift) for each pair of words that follow each other in a line.
+
+    ``lift`` is the pair's count over the count expected if second words were dealt at
+    random to first words; above 1 means more often than chance. The sums for a word come
+    from the counted pairs, so a frequent word is not shuffled once for each occurrence;
+    its pairs, as many as words that follow it, are joined with the sums by broadcast where
+    these are small, or else split by adaptive execution.
+    """
+    in_order = lines.select(split_words(F.col(text_col)).alias("_words")).where(F.size("_words") > 1)
+    following = F.arrays_zip(
+        F.slice("_words", F.lit(1), F.size("_words") - 1).alias("first_word"), F.slice("_words", F.lit(2), F.size("_words") - 1).alias("second_word")
+    )
+    pairs = in_order.select(F.inline(following)).toDF("first_word", "second_word").groupBy("first_word", "second_word").count()
+    firsts = pairs.groupBy("first_word").agg(F.sum("count").alias("_firsts"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("count").alias("_seconds"))
+    total = F.broadcast(pairs.agg(F.sum("count").alias("_total")))
+    lift = F.col("count").cast("double") * F.col("_total") / (F.col("_firsts").cast("double") * F.col("_seconds"))
+    joined = pairs.join(firsts, "first_word").join(seconds, "second_word").join(total)
+    return joined.select("first_word", "second_word", "count", lift.alias("lift"))

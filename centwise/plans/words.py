@@ -46,18 +46,16 @@ def _line_stream(spark: SparkSession, tables_dir: str, table: str = "text_lines"
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the running word count over the line files until caught up; return its last ranking."""
-    work = fresh_path(spark, "word-count-stream")
-    query = stream.start_running_word_count(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
-    query.awaitTermination()
-    return stream.running_word_count_result(spark, f"{work}/out")
+    checkpoint = fresh_path(spark, "word-count-stream")
+    stream.start_running_word_count(_line_stream(spark, tables_dir), checkpoint).awaitTermination()
+    return stream.running_word_count(spark, checkpoint)
 
 
 def word_count_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly windowed word count until caught up; return the final counts."""
     work = fresh_path(spark, "word-count-hourly")
-    query = stream.start_hourly_word_count(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
-    query.awaitTermination()
-    return stream.hourly_word_count_result(spark, f"{work}/out")
+    stream.start_hourly_word_count(_line_stream(spark, tables_dir), f"{work}/hours", f"{work}/checkpoint").awaitTermination()
+    return stream.hourly_word_count(spark, f"{work}/hours", f"{work}/checkpoint")
 
 
 def stream_lines_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +68,20 @@ def stream_lines_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the word count of each delivered file until caught up; return its last counts."""
-    work = fresh_path(spark, "word-count-by-file")
+    checkpoint = fresh_path(spark, "word-count-by-file")
     lines = _line_stream(spark, tables_dir, "delivered_lines")
-    stream.start_word_count_by(lines, "source_file", f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return stream.word_count_by_result(spark, "source_file", f"{work}/out")
+    stream.start_running_word_count(lines, checkpoint, by=("source_file",)).awaitTermination()
+    return stream.running_state(spark, checkpoint)
+
+
+def word_count_current_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the word count of delivered files, in which a file sent again replaces its earlier delivery; return its last ranking."""
+    checkpoint = fresh_path(spark, "word-count-current-files")
+    columns = {"file_col": "source_file", "version_col": "delivered_on"}
+    stream.start_current_word_count(_line_stream(spark, tables_dir, "delivered_lines"), checkpoint, **columns).awaitTermination()
+    return stream.current_word_count(spark, checkpoint, **columns)
+
+
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word follows another, and how many times more often than chance."""
+    return w.word_pairs(_lines(spark, tables_dir))

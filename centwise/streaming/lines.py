@@ -3,34 +3,29 @@
 Sources: a folder of Parquet (or text) files, which scales and replays, or a
 socket, kept as an option for interactive use. Every job records its progress in
 a checkpoint folder, so a stopped job restarts where it left off: the file source
-remembers which files it has read, the state store keeps running counts, and the
-sinks below never apply a micro-batch twice.
+remembers which files it has read, and the state store keeps running counts.
 
-Sinks write each micro-batch's output to its own folder and then record a small
-commit marker for that batch. Readers only look at committed batches, so a batch
-that was interrupted and re-run after a restart is never seen twice or half.
+Running counts are read straight from the state store, which holds the whole result
+as it stood after each batch; a batch only writes the counts that it changed. Rows
+that are final once written, such as the lines themselves or the counts of an hour
+that is over, go to Spark's file sink.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from centwise.operators.words import ranking, word_counts, words
+from centwise.functions.text import split_words
+from centwise.operators.words import ranking, words
 from centwise.sources.tables import TEXT_LINES_SCHEMA
 
 # Lines may arrive up to an hour out of order; one extra minute keeps a line that is
 # exactly an hour late on the right side of the watermark.
 HOURLY_LATENESS = "61 minutes"
-
-# So many outputs of updates are merged into one. Fixed, since readers rely on it.
-MERGED_BATCHES = 20
+_HOURLY_SCHEMA = "window_start timestamp, word string, count bigint"
 
 
 def stream_lines(
@@ -67,154 +62,69 @@ def stream_lines(
     return reader.load(path)
 
 
-_OUTPUT = "batch_id bigint, span bigint, path string"
-
-
-def _outputs(spark: SparkSession, out_dir: str, batch_ids: Iterable[int]) -> list[Row]:
-    """What these batches committed: (batch_id, span, path). Empty if one of them is not committed."""
-    try:
-        return spark.read.schema(_OUTPUT).parquet(*[f"{out_dir}/commits/{b:020d}" for b in batch_ids]).collect()
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" in str(missing):
-            return []
-        raise
+def _started(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _newest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The row of the latest batch for each key."""
-    values = [c for c in rows.columns if c not in (*keys, "_batch")]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"), F.max("_batch").alias("_batch"))
-    return newest.select(*keys, "_row.*", "_batch")
+def running_state(spark: SparkSession, checkpoint_dir: str, batch_id: int | None = None) -> DataFrame:
+    """What a stream's aggregation held after a batch, by default the latest: its keys and values as columns.
 
-
-def idempotent_batch_sink(out_dir: str, keys: tuple[str, ...] = ()):
-    """A foreachBatch function writing each batch once, then recording its commit.
-
-    Every attempt writes to a folder of its own and commits by writing a small
-    marker; a batch re-run after a failure or restart is skipped once its marker
-    exists, and an attempt that died half-way is never read.
-
-    ``keys`` are for batches of updates, where a key's latest row replaces its
-    earlier ones. Every MERGED_BATCHES batches their updates are merged into one
-    output, every MERGED_BATCHES of these into a larger one, and so on, so that
-    readers open few outputs however long the stream has run.
+    Past batches can be read as long as the session that ran them kept them, the last 100
+    unless spark.sql.streaming.minBatchesToRetain says otherwise.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _outputs(spark, out_dir, [batch_id]):
-            return
-        path = f"{out_dir}/batches/{batch_id:020d}-{uuid.uuid4().hex}"
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-        outputs = [(batch_id, 1, path)]
-        span = 1
-        while keys and (batch_id + 1) % (span * MERGED_BATCHES) == 0:
-            before = _outputs(spark, out_dir, [batch_id - span * i for i in range(1, MERGED_BATCHES)])
-            parts = [outputs[-1][2], *(o.path for o in before if o.span == span)]
-            span *= MERGED_BATCHES
-            _newest(spark.read.parquet(*parts), keys).write.mode("errorifexists").parquet(f"{path}-{span}")
-            outputs.append((batch_id, span, f"{path}-{span}"))
-        # An attempt that died while committing may have left the folder without a marker.
-        spark.createDataFrame(outputs, _OUTPUT).coalesce(1).write.mode("append").parquet(f"{out_dir}/commits/{batch_id:020d}")
-
-    return write_batch
-
-
-def latest_batch(spark: SparkSession, out_dir: str) -> int:
-    """The last committed batch. Batches are numbered from 0 without gaps, so a few look-ups find it."""
-    after = 1
-    while _outputs(spark, out_dir, [after - 1]):
-        after *= 2
-    if after == 1:
-        raise RuntimeError(f"no committed batch under {out_dir}")
-    last, after = after // 2 - 1, after - 1
-    while after - last > 1:
-        middle = (last + after) // 2
-        if _outputs(spark, out_dir, [middle]):
-            last = middle
-        else:
-            after = middle
-    return last
-
-
-def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows of all committed batches, with their batch id in ``_batch``."""
-    outputs = _outputs(spark, out_dir, range(latest_batch(spark, out_dir) + 1))
-    return spark.read.parquet(*[o.path for o in outputs if o.span == 1])
-
-
-def latest_rows(spark: SparkSession, out_dir: str, keys: tuple[str, ...]) -> DataFrame:
-    """The latest committed row of each key, for a sink that was given these keys."""
-    n = latest_batch(spark, out_dir) + 1
-    spans = {}
-    while n:
-        span = 1
-        while n % (span * MERGED_BATCHES) == 0:
-            span *= MERGED_BATCHES
-        spans[n - 1] = span
-        n -= span
-    outputs = _outputs(spark, out_dir, spans)
-    return _newest(spark.read.parquet(*[o.path for o in outputs if o.span == spans[o.batch_id]]), keys).drop("_batch")
-
-
-def snapshot(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
-    """The rows that one committed batch wrote (for complete-mode outputs), by default the latest."""
-    outputs = _outputs(spark, out_dir, [latest_batch(spark, out_dir) if batch_id is None else batch_id])
-    if not outputs:
-        raise RuntimeError(f"batch {batch_id} is not committed under {out_dir}")
-    return spark.read.parquet(outputs[0].path).drop("_batch")
-
-
-def _started(counts: DataFrame, mode: str, sink, checkpoint_dir: str, available_now: bool, query_name: str | None = None) -> StreamingQuery:
-    writer = counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    return reader.load(checkpoint_dir).select("key.*", "value.*")
 
 
 def start_running_word_count(
     lines: DataFrame,
-    out_dir: str,
     checkpoint_dir: str,
     *,
+    by: tuple[str, ...] = (),
     text_col: str = "value",
-    ranked: bool = True,
     available_now: bool = True,
-    query_name: str | None = None,
+    show: bool = False,
 ) -> StreamingQuery:
-    """Keep running word counts across batches and emit the whole (ranked) result each batch.
+    """Keep running word counts across batches, over all lines or for each value of the columns ``by``.
 
-    ``ranked=False`` skips the per-batch sort of the whole vocabulary; readers can
-    rank the snapshot themselves.
+    ``show`` also prints the whole ranking after each batch. It passes through the driver
+    then, so that is for small vocabularies.
     """
-    counts = word_counts(lines, text_col)
-    if ranked:
-        counts = counts.orderBy(*ranking())
-    return _started(counts, "complete", idempotent_batch_sink(out_dir), checkpoint_dir, available_now, query_name)
+    counts = words(lines, text_col, keep=by).groupBy(*by, "word").count()
+    if show:
+        return _started(counts.orderBy(*ranking()).writeStream.outputMode("complete").format("console"), checkpoint_dir, available_now)
+    return _started(counts.writeStream.outputMode("update").format("noop"), checkpoint_dir, available_now)
 
 
-def running_word_count_result(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+def running_word_count(spark: SparkSession, checkpoint_dir: str, batch_id: int | None = None) -> DataFrame:
     """The ranking as it stood after one batch, by default the latest: (word, count) by count descending, then word."""
-    return snapshot(spark, out_dir, batch_id).select("word", "count").orderBy(*ranking())
-
+    return running_state(spark, checkpoint_dir, batch_id).orderBy(*ranking())
 
-def running_word_count_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rankings after every batch: (batch_id, word, count)."""
-    return committed_rows(spark, out_dir).select(F.col("_batch").alias("batch_id"), "word", "count")
 
-
-def start_word_count_by(
-    lines: DataFrame, by: str, out_dir: str, checkpoint_dir: str, *, text_col: str = "value", available_now: bool = True
+def start_current_word_count(
+    lines: DataFrame, checkpoint_dir: str, *, file_col: str, version_col: str, text_col: str = "value", available_now: bool = True
 ) -> StreamingQuery:
-    """Keep running word counts for each value of the column ``by``; each batch emits the counts it changed."""
-    counts = words(lines, text_col, keep=(by,)).groupBy(by, "word").count()
-    return _started(counts, "update", idempotent_batch_sink(out_dir, (by, "word")), checkpoint_dir, available_now)
+    """Keep word counts of files that may be sent again, for each delivery of a file.
 
+    A delivery without any word is counted too, under a null word, since it replaces the
+    file's earlier words all the same.
+    """
+    one_each = F.explode_outer(split_words(F.col(text_col)))
+    counts = lines.select(file_col, version_col, one_each.alias("word")).groupBy(file_col, version_col, "word").count()
+    return _started(counts.writeStream.outputMode("update").format("noop"), checkpoint_dir, available_now)
 
-def word_count_by_result(spark: SparkSession, by: str, out_dir: str) -> DataFrame:
-    """The latest counts: (by, word, count)."""
-    return latest_rows(spark, out_dir, (by, "word"))
+
+def current_word_count(
+    spark: SparkSession, checkpoint_dir: str, *, file_col: str, version_col: str, batch_id: int | None = None
+) -> DataFrame:
+    """The ranking over the latest delivery of every file as it stood after one batch, by default the latest."""
+    counts = running_state(spark, checkpoint_dir, batch_id)
+    newest = counts.groupBy(file_col).agg(F.max(version_col).alias(version_col))
+    held = counts.where("word is not null").join(newest, [file_col, version_col])
+    return held.groupBy("word").agg(F.sum("count").alias("count")).orderBy(*ranking())
 
 
 def start_hourly_word_count(
@@ -229,9 +139,8 @@ def start_hourly_word_count(
 ) -> StreamingQuery:
     """Word counts per hour of arrival, tolerating lines up to an hour out of order.
 
-    The watermark bounds the state: an hour's counts are dropped from the state
-    store once lines an hour past its end have arrived. Each batch emits the
-    counts it changed (update mode); the latest emitted count per key is final.
+    An hour is closed, written to ``out_dir`` and dropped from the state store once
+    lines an hour past its end have arrived.
     """
     timed = lines.withWatermark(time_col, lateness)
     counts = (
@@ -240,12 +149,17 @@ def start_hourly_word_count(
         .count()
         .select(F.col("window.start").alias("window_start"), "word", "count")
     )
-    return _started(counts, "update", idempotent_batch_sink(out_dir, ("window_start", "word")), checkpoint_dir, available_now)
+    return _started(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint_dir, available_now)
 
 
-def hourly_word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final (window_start, word, count): the most recently emitted count of each key."""
-    return latest_rows(spark, out_dir, ("window_start", "word"))
+def hourly_word_count(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """(window_start, word, count) of all hours: the closed ones as written, and the others as counted so far."""
+    closed = spark.read.schema(_HOURLY_SCHEMA).parquet(out_dir)
+    # Hours close in their order. One that was written just before a failure may still be in the state.
+    last_closed = closed.agg(F.max("window_start").alias("last_closed"))
+    counted = running_state(spark, checkpoint_dir).select(F.col("window.start").alias("window_start"), "word", "count")
+    still_open = counted.join(F.broadcast(last_closed), F.coalesce(F.col("window_start") > F.col("last_closed"), F.lit(True)))
+    return closed.unionByName(still_open.drop("last_closed"))
 
 
 def start_archive(
@@ -256,11 +170,4 @@ def start_archive(
     The file sink keeps a log of committed files next to the data, and readers
     of the folder only see committed files, so restarts never duplicate lines.
     """
-    writer = (
-        lines.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _started(lines.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint_dir, available_now)

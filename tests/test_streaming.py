@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from centwise.operators import words as w
 from centwise.session import fresh_path
-from centwise.sources.tables import TEXT_LINES_SCHEMA
+from centwise.sources.tables import DELIVERED_LINES_SCHEMA, TEXT_LINES_SCHEMA
 from centwise.streaming import lines as stream
 
 LINE_1 = "hello.  this is a test; i am testing THIS thing."
@@ -27,9 +27,8 @@ def ranking(df):
 
 def run_count(spark, folder, work):
     lines = stream.stream_lines(spark, folder, max_files_per_trigger=1)
-    query = stream.start_running_word_count(lines, f"{work}/out", f"{work}/checkpoint")
-    query.awaitTermination()
-    return ranking(stream.running_word_count_result(spark, f"{work}/out"))
+    stream.start_running_word_count(lines, work).awaitTermination()
+    return ranking(stream.running_word_count(spark, work))
 
 
 def test_running_count_snapshots_survive_restart(spark):
@@ -58,18 +57,31 @@ def test_final_ranking_does_not_depend_on_batches(spark, sf001):
     assert streamed == ranking(w.word_count(table))
 
 
-def test_hourly_counts_keep_late_lines(spark):
+def test_hourly_counts_keep_late_lines_and_survive_restart(spark):
     folder, work = fresh_path(spark, "hourly-in"), fresh_path(spark, "hourly-work")
     h = dt.timedelta(hours=1)
+
+    def run():
+        lines = stream.stream_lines(spark, folder, max_files_per_trigger=1)
+        stream.start_hourly_word_count(lines, f"{work}/hours", f"{work}/checkpoint").awaitTermination()
+        rows = stream.hourly_word_count(spark, f"{work}/hours", f"{work}/checkpoint").collect()
+        got = {(row.window_start, row.word): row["count"] for row in rows}
+        assert len(got) == len(rows)
+        return got
+
     add_file(spark, folder, [(1, T0 + dt.timedelta(minutes=10), "a b"), (2, T0 + 2 * h + dt.timedelta(minutes=5), "a")])
+    assert run() == {(T0, "a"): 1, (T0, "b"): 1, (T0 + 2 * h, "a"): 1}
     # Fifty-nine minutes behind the latest line: still counted in its own hour.
     add_file(spark, folder, [(3, T0 + h + dt.timedelta(minutes=6), "b b"), (4, T0 + 3 * h, "c")])
-    lines = stream.stream_lines(spark, folder, max_files_per_trigger=1)
-    stream.start_hourly_word_count(lines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    got = {(row.window_start, row.word): row["count"] for row in stream.hourly_word_count_result(spark, f"{work}/out").collect()}
-    assert got == {
-        (T0, "a"): 1, (T0, "b"): 1, (T0 + 2 * h, "a"): 1, (T0 + h, "b"): 2, (T0 + 3 * h, "c"): 1,
-    }
+    want = {(T0, "a"): 1, (T0, "b"): 1, (T0 + 2 * h, "a"): 1, (T0 + h, "b"): 2, (T0 + 3 * h, "c"): 1}
+    assert run() == want
+    # Lines a day later close all these hours; they are written once and leave the state store.
+    add_file(spark, folder, [(5, T0 + 24 * h, "d")])
+    add_file(spark, folder, [(6, T0 + 25 * h, "d d")])
+    assert run() == run() == want | {(T0 + 24 * h, "d"): 1, (T0 + 25 * h, "d"): 2}
+    written = spark.read.parquet(f"{work}/hours")
+    assert {(row.window_start, row.word): row["count"] for row in written.collect()} == want
+    assert stream.running_state(spark, f"{work}/checkpoint").count() == 2
 
 
 def test_archive_lands_each_line_once(spark):
@@ -91,21 +103,6 @@ def test_socket_source_is_configured_without_connecting(spark):
     assert lines.isStreaming and lines.columns == ["value"]
 
 
-def test_batch_sink_applies_each_batch_once(spark):
-    out = fresh_path(spark, "sink")
-    sink = stream.idempotent_batch_sink(out)
-    first = spark.createDataFrame([("a", 1)], "word string, count bigint")
-    again = spark.createDataFrame([("a", 99)], "word string, count bigint")
-    sink(first, 0)
-    sink(again, 0)  # the same batch re-run after a restart is skipped
-    # An attempt that died before committing leaves a folder that is never read.
-    spark.createDataFrame([("z", 5)], "word string, count bigint").write.parquet(f"{out}/batches/00000000000000000001-dead")
-    sink(spark.createDataFrame([("b", 2)], "word string, count bigint"), 1)
-    rows = sorted((r.word, r["count"], r._batch) for r in stream.committed_rows(spark, out).collect())
-    assert rows == [("a", 1, 0), ("b", 2, 1)]
-    assert [(r.word, r["count"]) for r in stream.snapshot(spark, out).collect()] == [("b", 2)]
-
-
 def test_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path):
     from centwise.plans import words as jobs
     from centwise.sources.tables import read_table
@@ -117,25 +114,36 @@ def test_table_stored_as_a_folder_streams_like_one_file(spark, sf0001, tmp_path)
         assert one.exceptAll(several).count() == 0
 
 
-def test_merged_updates_give_the_latest_row_of_each_key(spark, monkeypatch):
-    monkeypatch.setattr(stream, "MERGED_BATCHES", 2)
-    out = fresh_path(spark, "merged")
-    sink = stream.idempotent_batch_sink(out, ("word",))
-    latest = {}
-    for batch in range(7):
-        rows = [("every", batch), (f"only {batch}", batch), (None, batch)] if batch != 4 else []
-        latest |= dict(rows)
-        sink(spark.createDataFrame(rows, "word string, count bigint"), batch)
-        assert stream.latest_batch(spark, out) == batch
-        assert dict(map(tuple, stream.latest_rows(spark, out, ("word",)).collect())) == latest
-    assert stream.committed_rows(spark, out).count() == 18
-
-
 def test_any_batch_of_the_ranking_can_be_read_again(spark):
     folder, work = fresh_path(spark, "history-in"), fresh_path(spark, "history-work")
     for i, line in enumerate(["b a b", "a a", None]):
         add_file(spark, folder, [(i, T0, line)])
         run_count(spark, folder, work)
-    after = [ranking(stream.running_word_count_result(spark, f"{work}/out", batch)) for batch in range(3)]
+    after = [ranking(stream.running_word_count(spark, work, batch)) for batch in range(3)]
     assert after == [[("b", 2), ("a", 1)], [("a", 3), ("b", 2)], [("a", 3), ("b", 2)]]
-    assert stream.running_word_count_history(spark, f"{work}/out").count() == 6
+
+
+def test_files_sent_again_replace_their_earlier_delivery(spark):
+    folder, work = fresh_path(spark, "resent-in"), fresh_path(spark, "resent-work")
+    columns = {"file_col": "source_file", "version_col": "delivered_on"}
+
+    def deliver(day, files):
+        rows = [(0, dt.date(2026, 4, day), name, line) for name, lines in files.items() for line in lines]
+        spark.createDataFrame(rows, DELIVERED_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        lines = stream.stream_lines(spark, folder, schema=DELIVERED_LINES_SCHEMA)
+        stream.start_current_word_count(lines, work, **columns).awaitTermination()
+        return ranking(stream.current_word_count(spark, work, **columns))
+
+    first = deliver(1, {"f": ["a b", "a"], "F": ["b"], "g": ["only here"]})
+    assert first == [("a", 2), ("b", 2), ("here", 1), ("only", 1)]
+    assert deliver(2, {"f": ["a b", "a"]}) == first  # the same again
+    assert deliver(3, {"f": ["c"], "g": [None, "?"]}) == [("b", 1), ("c", 1)]  # a file that lost all its words
+    assert ranking(stream.current_word_count(spark, work, batch_id=0, **columns)) == first
+
+
+def test_ranking_can_be_shown_after_each_batch(spark):
+    folder = fresh_path(spark, "shown-in")
+    add_file(spark, folder, [(1, T0, "a b a")])
+    checkpoint = fresh_path(spark, "shown")
+    stream.start_running_word_count(stream.stream_lines(spark, folder), checkpoint, show=True).awaitTermination()
+    assert ranking(stream.running_word_count(spark, checkpoint)) == [("a", 2), ("b", 1)]

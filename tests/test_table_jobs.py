@@ -20,6 +20,8 @@ JOBS = [
     bonus.misspelled_department_bonuses,
     orders.order_totals_by_supplier,
     words.word_count_by_source_file,
+    words.word_count_current_files,
+    words.word_pairs,
 ]
 
 
