@@ -8,13 +8,17 @@ expressions where they can express the logic; these are the slow path.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Output rows that a group's function may have waiting.
+ROWS_AT_ONCE = 10_000
+
 
 def _arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
@@ -46,18 +50,22 @@ def flat_map_rows(
 def flat_map_groups(
     df: DataFrame,
     keys: list[str],
-    fn: Callable[[list[dict]], Iterable[dict]],
+    fn: Callable[[Iterator[dict]], Iterable[dict]],
     schema: StructType | str,
+    order: tuple[Column, ...] = (),
 ) -> DataFrame:
-    """Turn each whole group (a list of rows as dicts) into zero or more output rows (dicts).
+    """Turn each whole group into zero or more output rows (dicts).
 
-    Every row of a group is handed to one call, so a group must fit one task's
-    memory; for unbounded groups stream the group instead (see the per-group
-    allocation for an example).
+    ``fn`` gets an iterator over all rows of one group as dicts, in the given ``order``. They
+    are streamed, and so is what it yields: a group of any size passes in constant memory,
+    unless ``fn`` keeps its rows. One task handles the whole group, so its size is limited by
+    the time that takes.
     """
     out_schema = _arrow_schema(schema)
 
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(fn(group.to_pylist())), schema=out_schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = iter(fn(row for batch in batches for row in batch.to_pylist()))
+        while out := list(islice(found, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(out, schema=out_schema)
 
-    return df.groupBy(*keys).applyInArrow(apply, schema=schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).groupBy(*keys).applyInArrow(apply, schema=schema)

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # many rows stays well inside a broadcast's memory budget on every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# A group with more distinct events than this is split over several tasks when it
+# has to be shuffled by its key (about 100 MB of events per task).
+DEFAULT_ROWS_PER_SALT = 2_000_000
+
 
 def bounded_broadcast(side: DataFrame, row_bound: int | None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``side`` marked for broadcast when ``row_bound`` proves it has at most ``max_rows`` rows."""
@@ -34,32 +38,28 @@ def lookup_with_default(
     matched_flag: str | None = None,
     lookup_bound: int | None = None,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Attach ``lookup[value]`` for each row's ``key``; unknown or null keys get the default entry.
 
     Keys match exactly (case and white space count). The default entry is the
-    lookup row whose key equals ``default_key``. Both lookups are equi-joins
-    against the lookup table, broadcast when ``lookup_bound`` (its row count)
-    is small, so the rows are never shuffled.
+    lookup row whose key equals ``default_key``. The lookup table is broadcast when
+    ``lookup_bound`` (its row count) is small, so the rows are never shuffled. A larger
+    one is joined by key and salt: keys with more than ``rows_per_salt`` rows are spread
+    over several tasks, and rows without a key are not shuffled at all.
     """
     out = out or value
     if lookup_bound is None:
         lookup_bound = lookup.count()
-    exact = bounded_broadcast(
-        lookup.select(F.col(key).alias("_lk_key"), F.col(value).alias("_lk_exact")), lookup_bound, max_rows
-    )
-    fallback = bounded_broadcast(
-        lookup.where(F.col(key) == F.lit(default_key)).select(
-            F.col(key).alias("_lk_default_key"), F.col(value).alias("_lk_default")
-        ),
-        lookup_bound,
-        max_rows,
-    )
-    joined = (
-        rows.join(exact, rows[key] == F.col("_lk_key"), "left")
-        .withColumn("_lk_default_ref", F.lit(default_key))
-        .join(fallback, F.col("_lk_default_ref") == F.col("_lk_default_key"), "left")
+    entries = lookup.select(F.col(key).alias("_lk_key"), F.col(value).alias("_lk_exact"))
+    if lookup_bound <= max_rows:
+        joined = rows.join(F.broadcast(entries), rows[key] == F.col("_lk_key"), "left")
+    else:
+        joined = _salted_lookup(rows, entries, key, lookup_bound, max_rows, rows_per_salt)
+    fallback = F.broadcast(
+        lookup.where(F.col(key) == F.lit(default_key)).select(F.col(key).alias("_lk_default_key"), F.col(value).alias("_lk_default"))
     )
+    joined = joined.withColumn("_lk_default_ref", F.lit(default_key)).join(fallback, F.col("_lk_default_ref") == F.col("_lk_default_key"), "left")
     found = F.col("_lk_key").isNotNull()
     result = joined.withColumn(out, F.when(found, F.col("_lk_exact")).otherwise(F.col("_lk_default")))
     if matched_flag:
@@ -67,9 +67,25 @@ def lookup_with_default(
     return result.drop("_lk_key", "_lk_exact", "_lk_default_ref", "_lk_default_key", "_lk_default")
 
 
-# A group with more distinct events than this is split over several tasks when it
-# has to be shuffled by its key (about 100 MB of events per task).
-DEFAULT_ROWS_PER_SALT = 2_000_000
+def _salted_lookup(rows: DataFrame, entries: DataFrame, key: str, lookup_bound: int, max_rows: int, rows_per_salt: int) -> DataFrame:
+    """The rows with _lk_key and _lk_exact, null where no entry has their key."""
+    keyed = rows.where(F.col(key).isNotNull())
+    joins = GroupJoin(
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")),
+        key=key,
+        groups_bound=lookup_bound,
+        events_bound=rows.count(),
+        broadcast_rows=max_rows,
+        rows_per_salt=rows_per_salt,
+        salt_columns=tuple(f.name for f in rows.schema if "map<" not in f.dataType.simpleString()),
+    )
+    found = joins.join(joins.salted_events(keyed), entries.select(F.col("_lk_key").alias(key), "_lk_key", "_lk_exact"), "left")
+    without = rows.where(F.col(key).isNull()).select(
+        *rows.columns, *(F.lit(None).cast(entries.schema[c].dataType).alias(c) for c in entries.columns)
+    )
+    return found.select(*rows.columns, *entries.columns).unionByName(without)
+
+
 
 SALT = "_salt"
 

@@ -96,7 +96,7 @@ def events_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the events as CSV in the job's input layout and read the text back."""
     path = fresh_path(spark, "events-csv")
     files.write_csv(events_for_csv(read_table(spark, tables_dir, "weighted_events")), path)
-    return files.read_csv_text(spark, path, ["id", "event_time", "group_no", "weight"])
+    return files.read_csv_text(spark, path, ["id", "event_time", "group_no", "weight"], line_breaks=False)
 
 
 def events_iso_export(spark: SparkSession, tables_dir: str) -> DataFrame:

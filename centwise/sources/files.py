@@ -42,19 +42,27 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def _csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+def _csv_options(spark: SparkSession, path: str, line_breaks: bool | None = None) -> dict[str, str]:
     """The options to read ``path`` with. Files are split over tasks, unless text in them holds line breaks.
 
-    A line on which quoted text goes on to the next has an odd number of quotes.
+    ``line_breaks`` says whether it may; if the caller can't tell, the files are searched
+    first. A line on which quoted text goes on to the next has an odd number of quotes.
     """
+    if line_breaks is not None:
+        return CSV_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     return CSV_READ_OPTIONS | {"multiLine": str(spans_lines).lower()}
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read CSV with a header; every column is text. ``columns`` fixes the expected header."""
-    reader = spark.read.options(**_csv_options(spark, path))
+def read_csv_text(
+    spark: SparkSession, path: str, columns: list[str] | None = None, *, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read CSV with a header; every column is text. ``columns`` fixes the expected header.
+
+    ``line_breaks=False`` promises that no text spans lines, which saves a pass over the files.
+    """
+    reader = spark.read.options(**_csv_options(spark, path, line_breaks))
     if columns is not None:
         schema = StructType.fromJson(
             {"type": "struct", "fields": [{"name": c, "type": "string", "nullable": True, "metadata": {}} for c in columns]}
@@ -63,9 +71,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     return reader.csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a header against a declared schema (no inference); the header must match."""
-    return spark.read.options(**_csv_options(spark, path)).option("enforceSchema", "false").schema(schema).csv(path)
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool | None = None) -> DataFrame:
+    """Read CSV with a header against a declared schema (no inference); the header must match. ``line_breaks`` as above."""
+    return spark.read.options(**_csv_options(spark, path, line_breaks)).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

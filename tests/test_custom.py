@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
@@ -40,8 +41,9 @@ def test_row_function_with_shared_lookup_matches_columns(spark, sf001):
 def test_group_function_sees_whole_groups(spark, sf001):
     events = read_table(spark, sf001, "weighted_events").where(F.col("group_no").isNotNull())
 
-    def summarise(group: list[dict]) -> list[dict]:
-        return [{"group_no": group[0]["group_no"], "rows": len(group)}]
+    def summarise(group: Iterator[dict]) -> list[dict]:
+        rows = list(group)
+        return [{"group_no": rows[0]["group_no"], "rows": len(rows)}]
 
     got = flat_map_groups(events, ["group_no"], summarise, "group_no bigint, rows bigint")
     want = events.groupBy("group_no").agg(F.count(F.lit(1)).alias("rows"))
@@ -79,3 +81,16 @@ def test_large_integers_beside_nulls_stay_exact(spark):
     by_groups = flat_map_groups(given, ["k"], lambda group: group, "k bigint, n bigint")
     assert sorted(map(tuple, by_rows.collect()), key=str) == sorted(rows, key=str)
     assert sorted(map(tuple, by_groups.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_group_function_streams_rows_in_order(spark):
+    rows = spark.range(50_000).select((F.col("id") % 2).alias("k"), (-F.col("id")).alias("n")).repartition(4)
+
+    def steps(group: Iterator[dict]) -> Iterator[dict]:
+        before = next(group)
+        for row in group:
+            yield {"k": row["k"], "step": row["n"] - before["n"]}
+            before = row
+
+    got = flat_map_groups(rows, ["k"], steps, "k bigint, step bigint", order=(F.col("n"),))
+    assert {tuple(r) for r in got.groupBy("k", "step").count().collect()} == {(0, 2, 24_999), (1, 2, 24_999)}

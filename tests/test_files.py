@@ -148,3 +148,8 @@ def test_only_files_with_line_breaks_in_text_are_read_whole(spark, tricky):
     assert files._csv_options(spark, spanning)["multiLine"] == "true"
     assert files._csv_options(spark, plain)["multiLine"] == "false"
     assert sorted(r.language for r in files.read_csv_text(spark, plain).collect()) == sorted(a for a, _ in TRICKY if "\n" not in a)
+    # A caller who knows saves the search.
+    assert files._csv_options(spark, "no such file", line_breaks=False)["multiLine"] == "false"
+    columns = ["language", "num_users"]
+    known = files.read_csv_text(spark, plain, columns, line_breaks=False)
+    assert known.exceptAll(files.read_csv_text(spark, plain, columns)).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from centwise.functions.numeric import round_significant_cents
 from centwise.operators import rates as r
+from centwise.operators.joins import lookup_with_default
 from centwise.sources.tables import EMPLOYEES_SCHEMA, RATES_SCHEMA, read_table
 from tests.conftest import table_dirs
 from tests.sqlcheck import assert_matches_sql, plan_text
@@ -141,5 +142,30 @@ def test_misspelled_departments(spark, staff):
     assert got == [(1, "Archive", "archive", Decimal("8.00"), Decimal("35.00")), (2, " archive ", "archive", None, None)]
     nobody = r.misspelled_department_bonuses(people, rates, match=lambda employee, rates: [])
     assert nobody.count() == 0
-    with pytest.raises(ValueError):
-        r.misspelled_department_bonuses(people, rates, rates_bound=r.MAX_SHARED_RATES + 1)
+    # More rates than may go to every task: the same result from a join.
+    assert sorted(map(tuple, r.misspelled_department_bonuses(people, rates, max_shared=2).collect())) == got
+
+
+def test_large_lookup_spreads_a_frequent_department(spark):
+    # Made up: a third of the staff is in one department, a third has none.
+    staff = spark.range(9000).select(
+        F.col("id").alias("emp_id"), F.lit("n").alias("name"),
+        F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.concat(F.lit("d"), F.col("id") % 50)).alias("dept"),
+        F.col("id").cast("double").alias("yearly_gross_pay"),
+    )
+    rates = spark.createDataFrame([("hot", Decimal("3.00")), ("default", Decimal("1.00"))] + [(f"d{i}", Decimal(i)) for i in range(0, 50, 2)], RATES_SCHEMA)
+    small = r.with_rates(staff, rates)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        large = lookup_with_default(staff, rates, key="dept", value="rate_pct", max_rows=5, rows_per_salt=300)
+        tasks = large.where("dept = 'hot'").select(F.spark_partition_id()).distinct().count()
+        plan = plan_text(large)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 3 and "SortMergeJoin" in plan and "Union" in plan
+    want = small.select(*large.columns)
+    assert large.count() == 9000 and large.exceptAll(want).count() == 0
