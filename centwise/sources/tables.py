@@ -48,10 +48,17 @@ DELIVERED_LINES_SCHEMA = _schema(
     ("line_id", LongType()), ("delivered_on", DateType()), ("source_file", StringType()), ("value", StringType())
 )
 # Only the columns that the jobs read.
-ORDERS_SCHEMA = _schema(("o_orderkey", LongType()), ("o_totalprice", DoubleType()))
+ORDERS_SCHEMA = _schema(("o_orderkey", LongType()), ("o_totalprice", DoubleType()), ("o_custkey", LongType()))
 ORDER_LINES_SCHEMA = _schema(
     ("l_orderkey", LongType()), ("l_suppkey", LongType()), ("l_linenumber", IntegerType()), ("l_extendedprice", DoubleType())
 )
+REGION_SCHEMA = _schema(("r_regionkey", IntegerType()))
+NATION_SCHEMA = _schema(("n_nationkey", IntegerType()), ("n_regionkey", IntegerType()))
+CUSTOMER_SCHEMA = _schema(("c_custkey", LongType()), ("c_nationkey", IntegerType()))
+USER_EVENTS_SCHEMA = _schema(
+    ("event_id", LongType()), ("ts", TimestampType()), ("user_id", LongType()), ("event_type", StringType()),
+    ("value", DoubleType()), ("props", StringType()),
+)
 
 SCHEMAS: dict[str, StructType] = {
     "weighted_events": EVENTS_SCHEMA,
@@ -65,6 +72,10 @@ SCHEMAS: dict[str, StructType] = {
     "delivered_lines": DELIVERED_LINES_SCHEMA,
     "orders": ORDERS_SCHEMA,
     "lineitem": ORDER_LINES_SCHEMA,
+    "region": REGION_SCHEMA,
+    "nation": NATION_SCHEMA,
+    "customer": CUSTOMER_SCHEMA,
+    "events": USER_EVENTS_SCHEMA,
 }
 
 
