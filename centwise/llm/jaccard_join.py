@@ -5,16 +5,22 @@ the sizes that a similar partner must share with them, so similar small sets mee
 subset. Large sets are found by scanning inverted lists: each set keeps, of its n-grams in
 order of rarity, only as many as are needed to be sure that one is shared with any similar
 set. The boundary between the two lies where writing the subsets costs as much as listing
-and comparing the set. Sets that meet are gathered in families and compared exactly.
+and comparing the set.
 
-No step emits all pairs of a group: lists are joined as stars, a family is compared inside
-tasks of bounded size, and only a spanning set of its links leaves them.
+Sets that meet on a list need not be alike: they may only share a common phrase. So each
+brings a signature along, about a bit for each n-gram, in which every n-gram turns one bit
+over. Two signatures never differ in more bits than their sets in n-grams, which rules out
+nearly all unlike pairs and no similar one. Sets that remain linked are gathered in
+families and compared exactly.
+
+No step emits all pairs of a group: lists and families are compared inside tasks, in parts
+of bounded size, and only a spanning set of their links leaves them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from math import comb
 
 import numpy as np
@@ -25,11 +31,14 @@ from pyspark.sql import functions as F
 from centwise.llm.components import connected_components
 from centwise.llm.tables import runs, stored
 from centwise.llm.words import chunks, mix, ngram_hashes
+from centwise.operators.joins import GroupJoin
 
 #: A list of more sets than this counts as equally common as any longer one.
 VERY_COMMON = 1 << 20
 #: Most n-grams compared in one task at once; larger families are compared in pairs of parts.
 FAMILY_PART = 1 << 20
+#: Most sets of one list compared in one task at once; longer lists are compared in pairs of parts.
+LIST_PART = 1 << 12
 #: Most documents whose family may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 _ALWAYS = 1 << 30
@@ -73,13 +82,28 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def signature(grams: np.ndarray) -> bytes:
+    """The parity of the number of n-grams that fall on each of so many bits, the next power of two from 64 on."""
+    bits = 1 << max(6, int(len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _measure(n: int):
+    """The size, key and signature of each text's set; a task gives the signature of equal sets once."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            sets = [(len(g), _set_key(g) if len(g) else None) for _, g in _ngram_sets(batch.column(1), n)]
+            sizes, keys, signatures = [], [], []
+            for _, grams in _ngram_sets(batch.column(1), n):
+                key = _set_key(grams) if len(grams) else None
+                sizes.append(len(grams))
+                keys.append(key)
+                signatures.append(None if key is None or key in seen else signature(grams))
+                seen.add(key)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())],
-                names=["id", "n_shingles", "set_key"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signatures, pa.binary())],
+                names=["id", "n_shingles", "set_key", "signature"],
             )
 
     return run
@@ -159,6 +183,80 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from finish(rest)
 
 
+def possibly_linked(sizes: np.ndarray, signatures: list[bytes], percent: int) -> np.ndarray:
+    """For each set a place of a set that it may be linked with, directly or through others; equal for all of these."""
+    bits = np.array([8 * len(s) for s in signatures])
+    # Signatures by their length, and folded to half of it, to compare them with shorter ones.
+    own = {b: np.flatnonzero(bits == b) for b in np.unique(bits).tolist()}
+    whole = {b: np.frombuffer(b"".join(signatures[i] for i in rows), np.uint8).reshape(len(rows), -1) for b, rows in own.items()}
+    place = np.zeros(len(sizes), np.int64)
+    for rows in own.values():
+        place[rows] = np.arange(len(rows))
+    halved = {b: _halved(m) for b, m in whole.items() if b // 2 in own}
+    root = np.full(len(sizes), -1)
+    for first in range(len(sizes)):
+        if root[first] >= 0:
+            continue
+        root[first], waiting = first, [first]
+        while waiting:
+            i = waiting.pop()
+            b, at = int(bits[i]), place[i]
+            for other, mine, theirs in ((b, whole, whole), (b // 2, halved, whole), (2 * b, whole, halved)):
+                if other not in own or b not in mine or other not in theirs:
+                    continue
+                rows = own[other]
+                open_rows = np.flatnonzero((root[rows] < 0) & (100 * np.minimum(sizes[rows], sizes[i]) >= percent * np.maximum(sizes[rows], sizes[i])))
+                if not len(open_rows):
+                    continue
+                differ = np.bitwise_count(theirs[other][open_rows] ^ mine[b][at]).sum(axis=1, dtype=np.int64)
+                both = sizes[rows[open_rows]] + sizes[i]
+                found = rows[open_rows[(both - differ) * (100 + percent) >= 2 * percent * both]]
+                root[found] = first
+                waiting.extend(found.tolist())
+    return root
+
+
+def _halved(signatures: np.ndarray) -> np.ndarray:
+    """Signatures of half as many bits of the same sets."""
+    half = signatures.shape[1] // 2
+    return signatures[:, :half] ^ signatures[:, half:]
+
+
+def _list_links(percent: int):
+    """Edges (a, b) between sets of each list that may be linked, from rows sorted by list."""
+
+    def compare(table: pa.Table, starts: np.ndarray, seen: set[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys, sizes = (table.column(c).to_numpy() for c in ("set_key", "n"))
+        signatures = table.column("signature").to_pylist()
+        # Near copies meet on many lists; equal lists are compared once in a task.
+        lists = np.add.reduceat(mix(keys.view(np.uint64)), starts).tolist()
+        for name, a, b in zip(lists, starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+            if b - a > 1 and name not in seen:
+                seen.add(name)
+                roots = possibly_linked(sizes[a:b], signatures[a:b], percent)
+                linked = np.flatnonzero(roots != np.arange(b - a))
+                yield keys[a + linked], keys[a + roots[linked]]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        rest = None
+        for batch in chain(batches, [None]):
+            table = rest if batch is None else pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            if table is None or not table.num_rows:
+                continue
+            ids = np.stack([table.column(c).to_numpy() for c in ("gram", "part_a", "part_b")])
+            starts = np.flatnonzero(np.concatenate([[True], (ids[:, 1:] != ids[:, :-1]).any(axis=0)]))
+            if batch is not None:  # the last list may go on
+                rest = table.slice(starts[-1])
+                table, starts = table.slice(0, starts[-1]), starts[:-1]
+            if len(starts):
+                edges = [*compare(table, starts, seen)]
+                if edges:
+                    yield pa.RecordBatch.from_arrays([np.concatenate(side) for side in zip(*edges)], names=["a", "b"])
+
+    return run
+
+
 def _linked(percent: int):
     """Exact comparison inside each block: rows (a, b), where b stands for the linked sets that a belongs to."""
 
@@ -215,7 +313,7 @@ def jaccard_components(documents: DataFrame, *, words: int = 4, percent: int = 8
     blank text has no runs and is linked with nothing. Repeated rows are kept.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    sets = stored(texts.mapInArrow(_measure(words), "id long, n_shingles long, set_key long"), "ngram-sets")
+    sets = stored(texts.mapInArrow(_measure(words), "id long, n_shingles long, set_key long, signature binary"), "ngram-sets")
     boundary = light_boundary(percent)
     entries = texts.select("text").mapInArrow(_entries(words, percent, boundary), "gram long, set_key long, spare int")
     shared = entries.repartition("gram").sortWithinPartitions("gram", "set_key").mapInArrow(
@@ -230,17 +328,36 @@ def jaccard_components(documents: DataFrame, *, words: int = 4, percent: int = 8
         .select("gram", "set_key"),
         "ngram-lists",
     )
-    hubs = kept.groupBy("gram").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(kept.join(hubs, "gram").select(F.col("set_key").alias("a"), F.col("hub").alias("b")))
+    families = connected_components(_candidates(kept, sets, percent))
     links = _compare(texts, sets, families, words, percent)
-    roots = connected_components(links)
-    groups = sets.join(roots, sets.set_key == roots.node, "left").select(
-        "id", "n_shingles", F.coalesce("component", "set_key").alias("group")
+    # From here on one row stands for all equal sets, until each document gets its set's result.
+    firsts = sets.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("_n"))
+    grouped = stored(firsts.join(connected_components(links), F.col("set_key") == F.col("node"), "left").select("set_key", "id", "_n", "component"), "ngram-groups")
+    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
+    results = grouped.join(smallest, "component", "left").select("set_key", F.coalesce("smallest", "id").alias("component_id"))
+    n_sets, n_rows = grouped.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    joins = GroupJoin(grouped.select("set_key", "_n"), key="set_key", groups_bound=n_sets, events_bound=n_rows, salt_columns=("id",))
+    rows = sets.select("id", "n_shingles", "set_key")
+    found = joins.join(joins.salted_events(rows.where("set_key is not null")), results)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id").unionByName(
+        rows.where("set_key is null").select(F.col("id").alias("doc_id"), "n_shingles", F.col("id").alias("component_id"))
     )
-    smallest = groups.where("group is not null").groupBy("group").agg(F.min("id").alias("smallest"))
-    return groups.join(smallest, "group", "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
+
+
+def _candidates(kept: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between sets that share a kept n-gram and may be alike by their signatures."""
+    signatures = sets.where("signature is not null").select("set_key", F.col("n_shingles").alias("n"), "signature").dropDuplicates(["set_key"])
+    # At most one list in LIST_PART entries is long.
+    long = kept.groupBy("gram").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("set_key"), parts).cast("int")
+    entries = (
+        kept.join(long, "gram", "left").join(signatures, "set_key")
+        .select("gram", "set_key", "n", "signature", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        .select("gram", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), "set_key", "n", "signature")
     )
+    keys = ["gram", "part_a", "part_b"]
+    return stored(entries.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_list_links(percent), "a long, b long"), "ngram-candidates")
 
 
 def _compare(texts: DataFrame, sets: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from centwise.llm import quality_rules
+from centwise.llm import jaccard_join, quality_rules
 from centwise.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, read_ranks
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import identify_languages, language_examples
@@ -20,6 +20,7 @@ from centwise.llm.toxicity import learn_toxicity, score_toxicity
 from centwise.llm.words import chunks
 from corpus_pipeline import without_near_duplicates
 
+compare = jaccard_join._compare
 # Made up: texts that are empty, odd, long, equal or nearly equal.
 BASE = " ".join(f"word{i}" for i in range(60))
 TEXTS = [None, "", " \n\t", "One", "one ", BASE, BASE.upper(), BASE + " end", BASE.replace("word30", "other"), "a b c　d", "x" * 3000,
@@ -83,6 +84,31 @@ def test_jaccard_components_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, 4, 85)
 
 
+def test_common_phrases_link_nothing(spark, monkeypatch):
+    # Made up: 1,500 texts, each of 12 out of 60 phrases of ten words, and one near copy of the first.
+    rng = np.random.default_rng(9)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(10)) for i in range(60)]
+    texts = [" ".join(phrases[i] for i in rng.permutation(60)[:12]) for _ in range(1500)]
+    monkeypatch.setattr(jaccard_join, "LIST_PART", 100)
+    families = []
+    monkeypatch.setattr(jaccard_join, "_compare", lambda texts, sets, found, *rest: families.append(found) or compare(texts, sets, found, *rest))
+    rows = list(enumerate([*texts, texts[0] + " end"]))
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got if r.doc_id != r.component_id} == {1500: 0}
+    assert families[0].groupBy("component").count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_signatures_rule_out_no_similar_set():
+    rng = np.random.default_rng(10)
+    for size in (3, 40, 64, 65, 120, 130, 700, 3000):
+        grams = rng.integers(0, 2**64, 2 * size, dtype=np.uint64)
+        for keep in (0.5, 0.92, 0.93, 0.99):
+            a, b = grams[:size], grams[size - int(keep * size) :][: max(1, int(size * (2 - keep)))]
+            alike = 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))
+            roots = jaccard_join.possibly_linked(np.array([len(a), len(b)]), [jaccard_join.signature(a), jaccard_join.signature(b)], 85)
+            assert roots[1] == 0 or not alike
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     # Made up: the second text shares 56 of 68 five-word runs with the first (0.82), the third 56 of 72 (0.78).
     texts = [BASE, BASE + "".join(f" a{i}" for i in range(12)), BASE + "".join(f" b{i}" for i in range(16))]
