@@ -1,7 +1,9 @@
 """Quality rules whose cutoffs limit, with statistical certainty, how many good documents they reject.
 
-Every rule measures one property of a text as a share of a fixed limit. The risk of a text
-is the largest of these shares, and texts whose risk is above a cutoff are rejected. For
+Every rule measures one property of a text as a share of a limit, the value that one in a
+hundred good documents exceeds. The limits are learned from a part of the labels that is
+used for nothing else. The risk of a text is the largest of these shares, and texts whose
+risk is above a cutoff are rejected. For
 each stratum the cutoff is lowered along a fixed grid for as long as an exact binomial test
 on labelled good documents shows that no more than the allowed share of them is rejected.
 Going down the grid until the first failure needs no correction for the number of cutoffs,
@@ -30,12 +32,11 @@ _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[np.frombuffer(SYMBOLS.encode(), np.uint8)] = True
 #: Cutoffs are multiples of one in this many.
 GRID = 1000
-#: What each measure is divided by to be comparable with the others: the value at which prose is doubtful whatever its language.
-LIMITS = {"long_words": 10, "short_words": 1 / 3, "symbols": 0.1, "repeated_lines": 0.03, "repeated_words": 0.2}
+#: One labelled document in so many serves to learn the limits, the others to prove cutoffs.
+LIMIT_FOLDS = 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-
 def rules() -> dict[str, Column]:
     """Each rule's measure of a text, from its counts; larger is worse."""
     words = F.greatest(F.col("n_words"), F.lit(1))
@@ -48,9 +49,15 @@ def rules() -> dict[str, Column]:
     }
 
 
-def risk_step() -> Column:
+def learned_limits(good_counts: DataFrame) -> dict[str, float]:
+    """What each measure is divided by to be comparable with the others, from the counts of good documents."""
+    found = good_counts.agg(*(F.percentile_approx(measure, 0.99, 10_000).alias(rule) for rule, measure in rules().items())).first()
+    return {rule: max(found[rule] or 0.0, 0.001) for rule in rules()}
+
+
+def risk_step(limits: dict[str, float]) -> Column:
     """The step of the grid that the risk of a text reaches, from its counts."""
-    return F.ceil(F.greatest(*(measure / LIMITS[rule] for rule, measure in rules().items())) * GRID)
+    return F.ceil(F.greatest(*(measure / limits[rule] for rule, measure in rules().items())) * GRID)
 
 
 def _repeated_words(words: np.ndarray, text_of_word: np.ndarray, n_texts: int) -> np.ndarray:
@@ -127,15 +134,13 @@ def allowed_rejections(n: int, rate: float, error: float) -> int:
     return low
 
 
-def risk_controlled_cutoffs(counts: DataFrame, labels: DataFrame, *, false_rejection: float, error: float) -> dict[str | None, int]:
+def risk_controlled_cutoffs(good_counts: DataFrame, risk: Column, *, false_rejection: float, error: float) -> dict[str | None, int]:
     """For every stratum the lowest step of the grid above which texts can be rejected, as proven on the labelled good documents.
 
-    labels has doc_id and quality (1: good; other values and null are no holdouts). What is
-    collected is one number for each stratum and step of the grid. A stratum with too few
-    good documents to prove any cutoff is left out.
+    What is collected is one number for each stratum and step of the grid that occurs. A
+    stratum with too few good documents to prove any cutoff is left out.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    rows = counts.join(good, "doc_id").groupBy("stratum", risk_step().alias("step")).count().collect()
+    rows = good_counts.groupBy("stratum", risk.alias("step")).count().collect()
     steps: dict[str | None, list[tuple[int, int]]] = defaultdict(list)
     for row in rows:
         steps[row.stratum].append((row.step, row["count"]))
@@ -157,12 +162,17 @@ def judged(documents: DataFrame, labels: DataFrame, *, stratum: Column, base_fai
     base_failed is a condition on the counts that always rejects. Other documents are
     rejected when their risk is above the cutoff of their stratum. The cutoffs reject at most
     the share false_rejection of good documents in each stratum, but for the probability
-    error. Without enough labelled good documents (436 for the defaults and four strata)
-    nothing more is rejected in a stratum.
+    error. Without enough labelled good documents to prove that (436 for the defaults and
+    four strata) nothing more is rejected in a stratum. labels has doc_id and quality (1:
+    good; other values and null are no holdouts).
     """
     counts = stored(text_counts(documents, stratum).withColumn("base_failed", base_failed), "text-counts")
-    cutoffs = risk_controlled_cutoffs(counts.where("not base_failed"), labels, false_rejection=false_rejection, error=error)
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    good_counts = stored(counts.where("not base_failed").join(good, "doc_id"), "good-text-counts")
+    for_limits = F.pmod(F.xxhash64("doc_id"), F.lit(LIMIT_FOLDS)) == 0
+    risk = risk_step(learned_limits(good_counts.where(for_limits)))
+    cutoffs = risk_controlled_cutoffs(good_counts.where(~for_limits), risk, false_rejection=false_rejection, error=error)
     rejected = F.lit(False)
     for s, cutoff in cutoffs.items():
-        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(s)) & (risk_step() > cutoff))
+        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(s)) & (risk > cutoff))
     return counts.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))

@@ -88,13 +88,14 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], *, training_rows: int =
     blocked = F.col("verdict").eqNullSafe(F.lit(BLOCK)).cast("double")
     share = counts.get(BLOCK, 0) / sum(counts.values())
     by_suffix = _features(labelled).groupBy("suffix").agg(F.sum(blocked).alias("n_blocked"), F.count("*").alias("n_seen"))
-    by_suffix = by_suffix.select(
-        "suffix", ((F.col("n_blocked") + 10 * share) / (F.col("n_seen") + 10)).alias("f_suffix_blocked"), F.log1p("n_seen").alias("f_suffix_seen")
-    )
 
     def inputs(rows: DataFrame) -> DataFrame:
-        joined = _features(rows).join(by_suffix, "suffix", "left").fillna({"f_suffix_blocked": share, "f_suffix_seen": 0.0})
-        return VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(joined)
+        """The features of rows; what a suffix tells about a labelled row comes from the other rows with it."""
+        own, blocks = F.col("verdict").isNotNull().cast("double"), F.coalesce(blocked, F.lit(0.0))
+        joined = _features(rows).join(by_suffix, "suffix", "left").fillna(0, ["n_blocked", "n_seen"])
+        others, blocked_others = F.col("n_seen") - own, F.col("n_blocked") - own * blocks
+        known = joined.withColumn("f_suffix_blocked", (blocked_others + 10 * share) / (others + 10)).withColumn("f_suffix_seen", F.log1p(others))
+        return VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(known)
 
     drawn = F.pmod(F.xxhash64(F.lit(seed), "page_id", "url"), F.lit(1 << 30)) < min(1.0, training_rows / sum(counts.values())) * (1 << 30)
     training = inputs(labelled.where(drawn)).select("features", blocked.alias("label"))

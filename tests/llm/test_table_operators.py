@@ -110,3 +110,21 @@ def test_url_rules(spark):
         ("", "", None), ("", "", None), ("a.example.net", "/en/1", "example.net/en/"), ("example.net", "/de", "net/"), ("x.org", "/fr/", "org/fr/"),
         ("badnet", "/", None), ("example.com", "/de/", "example.com/de/"), ("net", "", None), ("q.example.com", "/en/", None),
     ]
+
+
+def test_url_model_beats_the_suffix(spark):
+    # Made up: pages with many parameters are blocked and others allowed, under one suffix in equal, under another in unequal numbers.
+    rng = np.random.default_rng(12)
+    urls = []
+    for i in range(1200):
+        spam = rng.random() < (0.5 if i % 2 else 0.3)
+        section = "new" if i % 3 == 0 else "bad" if spam else "good"
+        query = "?" + "&".join(f"k{k}={rng.integers(1000, 9999)}" for k in range(6)) if spam else ""
+        urls.append((i, f"http://w{rng.integers(50)}.site.{('com', 'org')[i % 2]}/{section}/{rng.integers(100)}{query}", spam))
+    pages = spark.createDataFrame(urls, "page_id long, url string, spam boolean")
+    rules = {f"{suffix}/{section}/": verdict for suffix in ("com", "org") for section, verdict in (("bad", "block"), ("good", "allow"))}
+    unruled = filter_urls(pages, rules).where("rule is null").join(pages, "page_id").collect()
+    assert len(unruled) == 400
+    right = sum((r.verdict == "block") == r.spam for r in unruled)
+    assert right > 0.95 * len(unruled)
+    assert filter_urls(pages.limit(0), rules).count() == 0
