@@ -30,11 +30,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Pieces for one query; bounds its memory.
-_PIECES_AT_ONCE = 40_000
+_PIECES_AT_ONCE = 10_000
 #: Stretches of text whose tokens a worker remembers, twice: newer and older ones; bounds its memory.
-_REMEMBERED = 250_000
+_REMEMBERED = 120_000
 #: Bytes of text that are encoded at once.
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 512 << 10
 
 # The rows of a word keep their order from round to round, so its next token is simply the
 # next row; a row out of order is an error. A word's rows of its last round are its state; a
