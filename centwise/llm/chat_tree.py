@@ -142,9 +142,13 @@ def _unpack(ranks):
     return run
 
 
-def unpack_conversations(packed: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The conversations of packed sequences again: conv_id, turns (role, text), learned (all text under the loss mask) and formatted."""
+def unpack_conversations(packed: DataFrame, ranks: dict[bytes, int], *, in_order: bool = False) -> DataFrame:
+    """The conversations of packed sequences again: conv_id, turns (role, text), learned (all text under the loss mask) and formatted.
+
+    in_order says that packed comes straight from pack_conversations, so that each sequence
+    is read back in the task that packed it; rows read from files have to be brought together first.
+    """
     shared = packed.sparkSession.sparkContext.broadcast(ranks)
-    ordered = packed.repartition("pack").sortWithinPartitions("pack", "place")
+    ordered = packed if in_order else packed.repartition("pack").sortWithinPartitions("pack", "place")
     schema = "conv_id long, turns array<struct<role:string,text:string>>, learned string, formatted string"
     return ordered.mapInArrow(_unpack(shared), schema)

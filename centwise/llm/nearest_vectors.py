@@ -1,14 +1,20 @@
 """Approximate nearest neighbours by cross-polytope hashing, with exact ranking of the candidates.
 
 A pseudo-random rotation (three rounds of random signs and a Hadamard transform) turns a
-unit vector, and the signed axis nearest to it is its bucket. Each of several tables has a
-rotation of its own. A query looks into the buckets of its nearest axes in every table, and
-what it finds is ranked by the exact cosine. Equal vectors are searched once, whatever the
-number of their copies; buckets are compared in blocks of bounded size.
+unit vector, and the signed axis nearest to it is its hash. Several hashes joined make a
+bucket, more of them as the table grows, and each of several tables has rotations of its own.
+
+A query looks into every bucket within its reach: the squared gaps between its nearest axes
+and those of the bucket, added up. How far queries must reach to find most of their true
+neighbours is measured on a bounded sample of them, compared with all vectors. So the nearer
+the neighbours are, the fewer vectors are read. What a query finds is ranked by the exact
+cosine. Equal vectors are searched once, whatever the number of their copies, and buckets are
+compared in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,8 +24,10 @@ from pyspark.sql import functions as F
 
 from centwise.llm.tables import runs, stored
 
-#: Most queries and candidates compared in one block.
-_QUERIES, _CANDIDATES = 512, 16_384
+#: Most queries, and most candidates, compared in one block; and most cosines held at once.
+_BLOCK, _COSINES = 16_384, 4_000_000
+#: Queries that are compared with all vectors to measure the reach, and the share of their neighbours it must cover.
+SAMPLE, COVERED = 256, 0.97
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -38,108 +46,166 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, table: int, n: int) -> np.ndarray:
-    """For each vector its n nearest signed axes, nearest first: 2 * axis, plus 1 if negative."""
-    turned = rotated(vectors, table)
+def axis_gaps(vectors: np.ndarray, rotation: int) -> np.ndarray:
+    """For each unit vector and signed axis (2 * axis, plus 1 if negative) how much nearer its nearest axis is, squared."""
+    turned = rotated(vectors, rotation) / (1 << max(0, vectors.shape[1] - 1).bit_length()) ** 1.5
     both = np.stack([turned, -turned], axis=2).reshape(len(turned), -1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :n]
+    return (both.max(axis=1, keepdims=True) - both) ** 2
 
 
-def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
+def _unit(column: pa.Array, dimension: int) -> np.ndarray:
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cells(dimension: int, tables: int, probes: int, parts: dict[tuple[int, bool], int] | None):
-    """The cells (table and bucket) in which each vector is a candidate (first axis) and is searched for.
+def _best(queries: np.ndarray, keys: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the k highest scores of each query stand, ties to the smaller key."""
+    order = np.lexsort((keys, -scores, queries))
+    sorted_queries = queries[order]
+    return order[np.arange(len(order)) - np.searchsorted(sorted_queries, sorted_queries) < k]
 
-    Without parts: how many of both each cell has. With parts, which gives the number of
-    blocks on either side: every entry with its vector, once for each block of the other side.
+
+def _needed_reach(shared, dimension: int, tables: int, hashes: int, k: int):
+    """The k vectors of each batch nearest to each sampled query, and the reach with which it would find them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_keys, queries = shared.value
+        gaps = [axis_gaps(queries, r) for r in range(tables * hashes)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, vectors = batch.column("key").to_numpy(), _unit(batch.column("vector"), dimension)
+            near = queries @ vectors.T
+            near[query_keys[:, None] == keys] = -np.inf
+            found = np.argpartition(-near, min(k, len(keys)) - 1, axis=1)[:, :k]
+            query, row = np.repeat(np.arange(len(queries)), found.shape[1]), found.ravel()
+            query, row = (x[near[query, row] > -np.inf] for x in (query, row))
+            own = [axis_gaps(vectors, r).argmin(axis=1)[row] for r in range(tables * hashes)]
+            needs = np.array([gap[query, axis] for gap, axis in zip(gaps, own)]).reshape(tables, hashes, -1).sum(axis=1).min(axis=0)
+            yield pa.RecordBatch.from_arrays([query_keys[query], near[query, row], needs], names=["query", "score", "need"])
+
+    return run
+
+
+def measured_reach(vectors: DataFrame, dimension: int, tables: int, hashes: int, k: int) -> float:
+    """The reach that finds COVERED of the k nearest vectors of at most SAMPLE searched ones."""
+    drawn = vectors.where("searched").orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("key", "vector").toArrow().combine_chunks()
+    if not drawn.num_rows:
+        return 0.0
+    sample = vectors.sparkSession.sparkContext.broadcast((drawn["key"].to_numpy(), _unit(drawn["vector"].combine_chunks(), dimension)))
+    near = vectors.mapInArrow(_needed_reach(sample, dimension, tables, hashes, k), "query long, score double, need double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "need"))
+    needs = near.withColumn("r", rank).where(F.col("r") <= k).select("need").toArrow()["need"].to_numpy()  # k for each of the sample
+    return float(np.quantile(needs, COVERED, method="higher")) if len(needs) else 0.0
+
+
+def _cells(dimension: int, tables: int, hashes: int, reach: float, parts: tuple[np.ndarray, ...] | None):
+    """The cells (table and all hashes but the last) in which each vector is a candidate, and those it is searched for in.
+
+    Without parts: how many of both each cell has. With parts, which gives the cells of more
+    than one block and the blocks of their queries and candidates: every entry with its vector
+    and the reach left for the last hash, once for each block of the other side.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _matrix(batch.column("vector"), dimension)
-            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            keys, searched = batch.column("key").to_numpy(), batch.column("searched").to_numpy(zero_copy_only=False)
-            rows, cells, queries = [], [], []
+            vectors = _unit(batch.column("vector"), dimension)
+            keys, where = batch.column("key").to_numpy(), np.flatnonzero(batch.column("searched").to_numpy(zero_copy_only=False))
+            entries = []
             for table in range(tables):
-                axes = nearest_axes(vectors, table, probes) + (table << 32)
-                where = np.flatnonzero(searched)
-                rows += [np.arange(len(keys)), np.repeat(where, axes.shape[1])]
-                cells += [axes[:, 0], axes[where].ravel()]
-                queries += [np.zeros(len(keys), bool), np.ones(len(where) * axes.shape[1], bool)]
-            row, cell, query = map(np.concatenate, (rows, cells, queries))
+                own = np.full(len(keys), table)
+                row, cell, left = where, np.full(len(where), table), np.full(len(where), reach)
+                for rotation in range(table * hashes, table * hashes + hashes - 1):
+                    gaps = axis_gaps(vectors, rotation)
+                    own = own * gaps.shape[1] + gaps.argmin(axis=1)
+                    at, axis = np.nonzero(gaps[row] <= left[:, None])
+                    left = left[at] - gaps[row[at], axis]
+                    row, cell = row[at], cell[at] * gaps.shape[1] + axis
+                entries += [(np.arange(len(keys)), own, np.zeros(len(keys)), np.zeros(len(keys), bool)), (row, cell, left, np.ones(len(row), bool))]
+            row, cell, left, query = map(np.concatenate, zip(*entries))
             if parts is None:
                 pairs, n = np.unique(np.stack([cell, query]), axis=1, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pairs[0], pairs[1].astype(bool), n], names=["cell", "is_query", "n"])
                 continue
-            own = np.array([parts.get((c, q), 1) for c, q in zip(cell.tolist(), query.tolist())])
-            other = np.array([parts.get((c, not q), 1) for c, q in zip(cell.tolist(), query.tolist())])
-            part = keys[row] % own
+            large, *blocks = parts
+            at = np.minimum(np.searchsorted(large, cell), max(0, len(large) - 1))
+            of_queries, of_candidates = (np.where(large[at] == cell, b[at], 1) if len(large) else np.ones(len(cell), int) for b in blocks)
+            part, other = keys[row] % np.where(query, of_queries, of_candidates), np.where(query, of_candidates, of_queries)
             again = np.repeat(np.arange(len(row)), other)
             facing = np.arange(len(again)) - np.repeat(np.cumsum(other) - other, other)
-            row, cell, query, part = row[again], cell[again], query[again], part[again]
-            for i in range(0, len(row), 10_000):
-                s = slice(i, i + 10_000)
+            for i in range(0, len(again), 10_000):
+                s, f = again[i : i + 10_000], facing[i : i + 10_000]
                 yield pa.RecordBatch.from_arrays(
-                    [cell[s], np.where(query, part, facing)[s], np.where(query, facing, part)[s], pa.array(query[s]), keys[row[s]], batch.column("vector").take(pa.array(row[s]))],
-                    names=["cell", "query_part", "candidate_part", "is_query", "key", "vector"],
+                    [cell[s], np.where(query[s], part[s], f), np.where(query[s], f, part[s]), pa.array(query[s]), left[s], keys[row[s]], batch.column("vector").take(pa.array(row[s]))],
+                    names=["cell", "query_part", "candidate_part", "is_query", "left", "key", "vector"],
                 )
 
     return run
 
 
-def _ranked(dimension: int, k: int):
-    """The k nearest candidates of each query inside each block, ties to the smaller key."""
+def _ranked(dimension: int, hashes: int, width: int, k: int):
+    """The k nearest candidates of each query inside each block, among those whose last hash is within its reach."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, ["cell", "query_part", "candidate_part"]):
             is_query = block.column("is_query").to_numpy()
-            keys = block.column("key").to_numpy()
-            vectors = _matrix(block.column("vector").combine_chunks(), dimension)
-            scales = np.abs(vectors).max(axis=1, keepdims=True)
-            norms = np.sqrt(((vectors / scales) ** 2).sum(axis=1, keepdims=True)) * scales
-            queries, candidates, candidate_keys = vectors[is_query] / norms[is_query], vectors[~is_query] / norms[~is_query], keys[~is_query]
-            if not len(queries) or not len(candidates):
+            if is_query.all() or not is_query.any():
+                continue
+            keys, vectors = block.column("key").to_numpy(), _unit(block.column("vector").combine_chunks(), dimension)
+            rotation = (block.column("cell")[0].as_py() // width ** (hashes - 1)) * hashes + hashes - 1
+            axes = axis_gaps(vectors[~is_query], rotation).argmin(axis=1)
+            order = np.argsort(axes, kind="stable")
+            candidates, candidate_keys = vectors[~is_query][order], keys[~is_query][order]
+            queries, query_keys = vectors[is_query], keys[is_query]
+            reached = axis_gaps(queries, rotation) <= block.column("left").to_numpy()[is_query][:, None]
+            edges = np.searchsorted(axes[order], np.arange(width + 1))
+            found = []
+            for axis in np.flatnonzero(np.diff(edges)):
+                first, last = edges[axis], edges[axis + 1]
+                rows = np.flatnonzero(reached[:, axis])
+                step = max(1, _COSINES // (last - first))
+                for i in range(0, len(rows), step):
+                    near = queries[rows[i : i + step]] @ candidates[first:last].T
+                    least = np.partition(near, -k, axis=1)[:, -k:][:, :1] if near.shape[1] > k else -2.0
+                    query, candidate = np.nonzero(near >= least - 1e-12)
+                    found.append((rows[i + query], candidate + first))
+            if not found:
                 continue
-            near = queries @ candidates.T
-            least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else near.min(axis=1)
-            out = []
-            for i, key in enumerate(keys[is_query]):
-                found = np.flatnonzero(near[i] >= least[i] - 1e-12)
-                exact = (candidates[found] * queries[i]).sum(axis=1)
-                best = np.lexsort((candidate_keys[found], -exact))[:k]
-                out.append((np.full(len(best), key), candidate_keys[found[best]], exact[best]))
-            yield pa.RecordBatch.from_arrays([np.concatenate(c) for c in zip(*out)], names=["query", "key", "score"])
+            query, candidate = map(np.concatenate, zip(*found))
+            scores = np.concatenate([(candidates[candidate[i : i + 100_000]] * queries[query[i : i + 100_000]]).sum(axis=1) for i in range(0, len(query), 100_000)] or [np.zeros(0)])
+            best = _best(query, candidate_keys[candidate], scores, k)
+            yield pa.RecordBatch.from_arrays([query_keys[query[best]], candidate_keys[candidate[best]], scores[best]], names=["query", "key", "score"])
 
     return run
 
 
-def _search(vectors: DataFrame, dimension: int, tables: int, probes: int, k: int) -> DataFrame:
+def _search(vectors: DataFrame, dimension: int, tables: int, hashes: int, reach: float, k: int) -> DataFrame:
     """(query, key, score): the k nearest distinct vectors found for each one that is searched."""
-    counted = vectors.mapInArrow(_cells(dimension, tables, probes, None), "cell long, is_query boolean, n long")
-    sizes = counted.groupBy("cell", "is_query").agg(F.sum("n").alias("n")).collect()  # a fixed number of cells
-    parts = {(r.cell, r.is_query): -(-r.n // (_QUERIES if r.is_query else _CANDIDATES)) for r in sizes}
-    parts = {cell: n for cell, n in parts.items() if n > 1}
+    width = 2 << max(0, dimension - 1).bit_length()
+    counted = vectors.mapInArrow(_cells(dimension, tables, hashes, reach, None), "cell long, is_query boolean, n long")
+    sizes = counted.groupBy("cell").agg(*(F.sum(F.when(F.col("is_query") == q, F.col("n"))).alias(name) for name, q in (("queries", True), ("candidates", False))))
+    large = sizes.where(F.greatest("queries", "candidates") > _BLOCK).orderBy("cell").fillna(0).toArrow()  # at most one for each block of entries
+    parts = (large["cell"].to_numpy(), *(np.maximum(1, -(-large[c].to_numpy() // _BLOCK)) for c in ("queries", "candidates")))
     block = ["cell", "query_part", "candidate_part"]
     vector = vectors.schema["vector"].dataType.simpleString()
     entries = vectors.mapInArrow(
-        _cells(dimension, tables, probes, parts), f"cell long, query_part long, candidate_part long, is_query boolean, key long, vector {vector}"
+        _cells(dimension, tables, hashes, reach, parts), f"cell long, query_part long, candidate_part long, is_query boolean, left double, key long, vector {vector}"
     )
-    found = entries.repartition(*block).sortWithinPartitions(*block).mapInArrow(_ranked(dimension, k), "query long, key long, score double")
+    found = entries.repartition(*block).sortWithinPartitions(*block).mapInArrow(_ranked(dimension, hashes, width, k), "query long, key long, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     return found.groupBy("query", "key").agg(F.max("score").alias("score")).withColumn("r", F.row_number().over(best)).where(F.col("r") <= k).drop("r")
 
 
-def nearest_vectors(embeddings: DataFrame, is_query: Column, *, k: int = 5, tables: int = 12, probes: int = 12) -> DataFrame:
+def nearest_vectors(embeddings: DataFrame, is_query: Column, *, k: int = 5, tables: int = 6, hashes: int | None = None) -> DataFrame:
     """For each query row of embeddings (vec_id, embedding) its k nearest other rows by cosine.
 
     Returns query_id, rank (from 1), vec_id and score, nearest first, ties to the smaller
     vec_id. Rows whose vector is null, empty, zero, of another dimension than most, or holds
     null or non-finite components take no part, nor do rows without vec_id; rows that repeat
     a vec_id with the same vector count once. A query that finds too few candidates is
-    compared with all vectors.
+    compared with all vectors. Without hashes (2 or more), a bucket joins as many as keep the
+    vectors that share all but the last to about a block.
     """
     usable = F.expr("exists(vector, x -> x <> 0) and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("is_query"))
@@ -153,15 +219,17 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, *, k: int = 5, tabl
     members = stored(first_copies.join(distinct, "vector").select("key", "vec_id").distinct(), "vector-copies")
     queries = rows.where("is_query").join(distinct, "vector").select(F.col("vec_id").alias("query_id"), F.col("key").alias("query")).distinct()
 
-    found = stored(_search(distinct, dimension, tables, probes, k + 1), "vectors-found")
+    width = 2 << max(0, dimension - 1).bit_length()
+    hashes = hashes or 1 + max(1, math.ceil(math.log(max(1, distinct.count() / _BLOCK), width)))
+    reach = measured_reach(distinct, dimension, tables, hashes, k)
+    found = stored(_search(distinct, dimension, tables, hashes, reach, k + 1), "vectors-found")
     lacking = distinct.where("searched").join(
         found.groupBy("query").count().where(F.col("count") > k), F.col("key") == F.col("query"), "left_anti"
     )
     if lacking.limit(1).count():
         lacking = lacking.select("key").withColumn("lacks", F.lit(True))
         again = distinct.join(lacking, "key", "left").select("vector", "key", F.coalesce("lacks", F.lit(False)).alias("searched"))
-        every = 2 << max(0, dimension - 1).bit_length()
-        found = found.join(lacking, found.query == lacking.key, "left_anti").unionByName(_search(again, dimension, 1, every, k + 1))
+        found = found.join(lacking, found.query == lacking.key, "left_anti").unionByName(_search(again, dimension, 1, 2, math.inf, k + 1))
     rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         queries.join(found, "query").join(members, "key").where("query_id <> vec_id")

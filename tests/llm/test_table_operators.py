@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centwise.llm import nearest_vectors as vector_search
 from centwise.llm.byte_bpe import read_ranks
-from centwise.llm.chat_tree import escape, pack_conversations, unescape, unpack_conversations
+from centwise.llm.chat_tree import ChatCoder, escape, pack_conversations, unescape, unpack_conversations
 from centwise.llm.components import connected_components
 from centwise.llm.mixing import mixed, repeated, source_plan
 from centwise.llm.nearest_vectors import nearest_vectors
@@ -82,13 +83,43 @@ def test_conversations_survive_packing_and_share_turns(spark):
     assert written < sum(s["last"] - s["first"] for r in packed.collect() for s in r.segments) / 2
 
 
-def test_nearest_vectors_with_copies_and_unusable_rows(spark):
+@pytest.mark.parametrize("max_tokens", [60, 1 << 20])
+def test_every_turn_attends_to_its_own_conversation(spark, max_tokens):
+    # Chat turns made up for the test: conversations branch off from each other after one to four turns.
+    rng = np.random.default_rng(3)
+    rows = [(c, t, ("user", "assistant")[t % 2], f"said {rng.integers(2)}") for c in range(60) for t in range(rng.integers(1, 6))]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    ranks = read_ranks()
+    coder = ChatCoder(ranks)
+    packed = pack_conversations(conversations, ranks, max_tokens=max_tokens)
+    sequences = {}
+    for row in packed.collect():
+        sequences.setdefault(row.pack, []).append(row)
+    assert len(sequences) > 1 or max_tokens > 60
+    for members in sequences.values():
+        members.sort(key=lambda r: r.place)
+        ids = np.frombuffer(b"".join(r.token_ids for r in members), "<u4")
+        beginnings = {}
+        for row in members:
+            turns = [coder.turn(r, x)[0] for c, _, r, x in rows if c == row.conv_id]
+            assert [s.position for s in row.segments] == [sum(map(len, turns[:i])) for i in range(len(turns))]
+            assert [ids[s.first : s.last].tolist() for s in row.segments] == turns
+            for i, s in enumerate(row.segments):
+                assert beginnings.setdefault(str(turns[: i + 1]), (s.first, s.last)) == (s.first, s.last)
+        assert sum(last - first for first, last in beginnings.values()) == len(ids)
+    alike = [sorted(map(str, unpack_conversations(packed, ranks, in_order=o).collect())) for o in (False, True)]
+    assert alike[0] == alike[1] and len(alike[0]) == 60
+
+
+@pytest.mark.parametrize("hashes, block", [(None, 16_384), (3, 16_384), (2, 7)])
+def test_nearest_vectors_with_copies_and_unusable_rows(spark, monkeypatch, hashes, block):
+    monkeypatch.setattr(vector_search, "_BLOCK", block)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 16))
     vectors = centres[rng.integers(0, 20, 400)] + 0.3 * rng.normal(size=(400, 16))
     vectors[100:160] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(400, None), (450, [0.0] * 16), (500, [float("nan")] * 16), (550, [1.0])]
-    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).toPandas()
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, hashes=hashes).toPandas()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = 0
     for q in range(0, 400, 50):
@@ -100,6 +131,13 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     assert hits >= 36 and set(found.query_id) == set(range(0, 400, 50))
 
 
+def test_nearest_vectors_of_few_or_no_rows(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(3)], "vec_id long, embedding array<double>")
+    assert [(r.rank, r.vec_id) for r in nearest_vectors(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [(1, 1), (2, 2)]
+    assert nearest_vectors(rows.limit(0), F.lit(True)).count() == 0
+    assert nearest_vectors(rows.limit(1), F.lit(True)).count() == 0
+
+
 def test_url_rules(spark):
     urls = [None, "no address", "http://A.Example.NET/en/1?x", "http://example.net/de", "https://x.org/fr/#a", "ftp://badnet/", "http://example.com/de/", "http://net", "http://q.example.com/en/"]
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from centwise.llm import jaccard_join, quality_rules
+from centwise.llm import attention_lm, jaccard_join, quality_rules, word_scores
 from centwise.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts, read_ranks
 from centwise.llm.jaccard_join import jaccard_components
 from centwise.llm.language_id import identify_languages, language_examples
@@ -164,6 +164,46 @@ def test_language_model_learns_from_the_ends_of_long_texts(spark):
     assert scored.score > -1.0 * scored.n_tokens
 
 
+@pytest.mark.parametrize("frequent", [30, 2_000_000])
+def test_word_count_scores_equal_a_plain_count(spark, documents, monkeypatch, frequent):
+    monkeypatch.setattr(word_scores, "_FREQUENT", frequent)
+    held_out = F.col("doc_id") % 4 == 3
+    got = score_texts(documents.withColumn("held_out", held_out), read_ranks()).collect()
+    assert len(got) == len(TEXTS) + 1
+    tokens = [[*words_of(t), None] for t in TEXTS]
+    counts = Counter(w for i in [*range(len(TEXTS)), 5] if i % 4 != 3 for w in tokens[i])
+    total = sum(counts.values())
+    for row in got:
+        own = tokens[row.doc_id]
+        base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), total)
+        assert np.isclose(row.base_score, base)
+
+
+def test_windowed_attention_equals_one_token_at_a_time():
+    rng = np.random.default_rng(9)
+    end, slots_in_all, few = 1500, attention_lm.SLOTS, attention_lm.FEW
+    sizes = {"ids": end + 1, "pairs": slots_in_all**2, "distant": few**2, "triples": few**3}
+    model = attention_lm.count_model({k: rng.integers(0, 4, n) for k, n in sizes.items()}, np.minimum(np.arange(end + 1), slots_in_all - 1))
+    model.queries[:], model.bias[:] = rng.normal(size=model.queries.shape), rng.normal(size=model.bias.shape)
+    starts = np.cumsum([0, 1, 40, 2, 17])
+    ids = rng.integers(0, end, starts[-1])
+    ids[starts[1:] - 1] = end
+    want = []
+    slot = model.slots[ids]
+    for start, stop in zip(starts, starts[1:]):
+        for place in range(start, stop):
+            now, last, last_but_one = slot[place], *(slot[place - k] if place - k >= start else model.slots[end] for k in (1, 2))
+            shown = range(max(start, place // attention_lm.STRIDE * attention_lm.STRIDE - attention_lm.BEFORE), place)
+            scores = [*model.bias[:2], *(model.queries[last] @ model.keys[slot[s]] + model.bias[place - s + 1] for s in shown)]
+            low = lambda x: min(x, few - 1)
+            offers = [model.plain[now], model.pair[last, now], *(model.distant[low(slot[s]), low(now)] * model.within_few[last, now] for s in shown)]
+            if place > start:
+                offers[-1] = model.triple[low(last_but_one), low(last), low(now)] * model.within_few[last, now]
+            want.append(np.log10(np.exp(scores) @ offers / np.exp(scores).sum() * model.inside[ids[place]]))
+    assert np.allclose(attention_lm.token_scores(model, ids, starts, end), want, atol=1e-4)
+
+
 def test_language_examples_reach_past_a_shared_header(spark):
     # Made up: 20 texts that open with the same 500 characters.
     rows = [(i, "header " * 72 + "contents " * 400, "aa") for i in range(20)]
