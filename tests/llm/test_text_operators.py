@@ -180,10 +180,23 @@ def test_word_count_scores_equal_a_plain_count(spark, documents, monkeypatch, fr
         assert np.isclose(row.base_score, base)
 
 
+def test_tables_grow_with_the_training_texts(spark, monkeypatch):
+    assert [attention_lm.table_slots(n * attention_lm.GROW_FROM) for n in (0, 1, 4, 8, 10**6)] == [(1024, 128), (1024, 128), (2048, 128), (2048, 256), (4096, 256)]
+    # Made up: 3,000 numbers, of which each is followed by one certain other; with few slots most of them look alike.
+    rng = np.random.default_rng(10)
+    after = rng.permutation(3000)
+    texts = [" ".join(f"{n} {after[n]}" for n in rng.integers(0, 3000, 1000)) for _ in range(60)]
+    rows = spark.createDataFrame([(i, t, i >= 55) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    score = lambda: score_texts(rows, read_ranks()).where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    before = score()
+    monkeypatch.setattr(attention_lm, "GROW_FROM", 1000)
+    assert score() > before + 0.1
+
+
 def test_windowed_attention_equals_one_token_at_a_time():
     rng = np.random.default_rng(9)
-    end, slots_in_all, few = 1500, attention_lm.SLOTS, attention_lm.FEW
-    sizes = {"ids": end + 1, "pairs": slots_in_all**2, "distant": few**2, "triples": few**3}
+    end, slots_in_all, few = 1500, 900, 50
+    sizes = attention_lm.table_cells(end + 1, slots_in_all, few)
     model = attention_lm.count_model({k: rng.integers(0, 4, n) for k, n in sizes.items()}, np.minimum(np.arange(end + 1), slots_in_all - 1))
     model.queries[:], model.bias[:] = rng.normal(size=model.queries.shape), rng.normal(size=model.bias.shape)
     starts = np.cumsum([0, 1, 40, 2, 17])
