@@ -13,16 +13,26 @@ from centwise.llm.tables import read_corpus, stored
 from centwise.llm.toxicity import learn_toxicity, score_toxicity
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one, so that an operator's results can't replace any of them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")] or ["doc_id"]
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*(F.col(c if c in ("doc_id", "text") else f"others.`{c}`").alias(c) for c in columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not like the toxic ones among the labelled."""
+    """Documents that are not like the toxic ones among the labelled. Null and empty texts are scored like any other."""
     labels = read_corpus(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return score_toxicity(docs, learn_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), learn_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC), docs.columns)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told from compression."""
-    found = identify_languages(docs, language_examples(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & F.col("lang_reliable")).select(*docs.columns)
+    """Documents whose language can be told from compression; those without any letter go."""
+    found = identify_languages(_packed(docs), language_examples(docs))
+    return _unpacked(found.where((F.col("lang_pred") != UNDETERMINED) & F.col("lang_reliable")), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
