@@ -175,7 +175,8 @@ def allocate_per_group(
     if group_batches < 1:
         raise ValueError("group_batches must be at least 1")
     bound = _broadcast_bound(groups, groups_bound)
-    ev = distinct_events(events).where(F.col("group_no").isNotNull())
+    events_bound = events.count() if events_bound is None else events_bound
+    ev = distinct_events(events, events_bound).where(F.col("group_no").isNotNull())
     weight_sums = ev.groupBy("group_no").agg(
         F.try_sum("weight").alias("_weight_sum"), F.count(F.lit(1)).alias("_n")
     )

@@ -41,7 +41,8 @@ def event_weight_shares(
     so when the events are shuffled they are shuffled once, with hot groups salted.
     """
     bound = _broadcast_bound(groups, groups_bound)
-    ev = distinct_events(events).where(F.col("group_no").isNotNull())
+    events_bound = events.count() if events_bound is None else events_bound
+    ev = distinct_events(events, events_bound).where(F.col("group_no").isNotNull())
     counts = ev.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
     joins = group_join(events, counts, bound, events_bound, broadcast_rows, rows_per_salt)
     matched = joins.join(joins.salted_events(ev), unambiguous_totals(groups).select("group_no"))

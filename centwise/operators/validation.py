@@ -89,7 +89,8 @@ def events_left_out(
     others reach the statistics through a group join that salts hot groups.
     """
     bound = groups.count() if groups_bound is None else groups_bound
-    ev = distinct_events(events)
+    events_bound = events.count() if events_bound is None else events_bound
+    ev = distinct_events(events, events_bound)
     no_group = ev.where(F.col("group_no").isNull()).withColumn("reason", F.lit("null_group"))
     grouped = ev.where(F.col("group_no").isNotNull())
     counts = grouped.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))

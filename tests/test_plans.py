@@ -96,3 +96,16 @@ def test_hot_group_spreads_over_salts(spark):
     per_group = counts.select("group_no", F.lit(1).alias("x"))
     joined = joins.join(salted, per_group)
     assert joined.count() == 4000
+
+
+def test_many_events_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from centwise.sources.synthetic import generate_events
+
+    monkeypatch.setattr(alloc, "ROWS_PER_TASK", 100)
+    events = generate_events(spark, 4000, 20, seed=9)
+    found = alloc.distinct_events(events.unionByName(events))
+    rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == events.distinct().count()
+    assert max(rows) <= 200
