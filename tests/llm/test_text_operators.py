@@ -193,6 +193,13 @@ def test_tables_grow_with_the_training_texts(spark, monkeypatch):
     assert score() > before + 0.1
 
 
+def test_attention_is_trained_on_every_text(spark):
+    end = 1000
+    rows = [(i, np.array([i, i, end], "<u4").tobytes()) for i in range(end)]  # each text has an id of its own
+    model = attention_lm.learn_attention_model(spark.createDataFrame(rows, "doc_id long, ids binary"), end)
+    assert model.queries[model.slots[:end]].any(axis=1).all()  # queries are zero until a text trains them
+
+
 def test_windowed_attention_equals_one_token_at_a_time():
     rng = np.random.default_rng(9)
     end, slots_in_all, few = 1500, 900, 50
