@@ -109,3 +109,28 @@ def test_many_events_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
     rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) == events.distinct().count()
     assert max(rows) <= 200
+
+
+def test_shuffled_events_are_dealt_over_tasks_by_their_number(spark):
+    from pyspark.sql import functions as F
+
+    from centwise.operators.joins import GroupJoin
+    from centwise.sources.synthetic import generate_events
+
+    events = generate_events(spark, 4000, 500, seed=9)
+    counts = events.groupBy("group_no").agg(F.count(F.lit(1)).alias("_n"))
+    joins = GroupJoin(
+        counts, key="group_no", groups_bound=10**9, events_bound=4000, broadcast_rows=10,
+        rows_per_salt=100, salt_columns=("id", "event_time", "weight"),
+    )
+    joined = joins.join(joins.salted_events(events), counts)
+    rows = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 4000
+    assert max(rows) <= 400
+
+
+def test_a_task_ranks_a_quarter_million_events_at_most(spark):
+    events = spark.range(2_000_000).selectExpr(
+        "id", "timestamp_seconds(id) event_time", "id % 1000 group_no", "cast(id % 7 as decimal(16,4)) weight"
+    )
+    assert alloc.distinct_events(events).rdd.getNumPartitions() == 8
